@@ -28,7 +28,7 @@ from flowmetrics.operators.lifecycle import (
     ticket_start,
     ticket_week,
 )
-from flowmetrics.operators.rolling import rolling_metrics
+from flowmetrics.operators.rolling import rolling_metrics, rolling_throughput
 from flowmetrics.operators.transitions import (
     normalize_timestamps,
     timestamp_rejects,
@@ -61,6 +61,7 @@ __all__ = [
     "open_tickets",
     "reopened_tickets",
     "rolling_metrics",
+    "rolling_throughput",
     "status_frequency",
     "status_gate",
     "ticket_end",
