@@ -113,11 +113,11 @@ FROM spine s LEFT JOIN observed o ON {join_on}"""
 
 
 # Reporting week of a finish: Sunday-to-Saturday weeks labelled by their Monday.
-SUNDAY_WEEK = "CAST(CAST(timestamp_end AS DATE) + (1 - dayofweek(CAST(timestamp_end AS DATE))) AS DATE)"
+SUNDAY_WEEK = "CAST(CAST(timestamp_end AS DATE) + CAST(1 - dayofweek(CAST(timestamp_end AS DATE)) AS INTEGER) AS DATE)"
 MONDAY_WEEK = "CAST(date_trunc('week', CAST(timestamp_end AS DATE)) AS DATE)"
 PLUS2_WEEK = (
     "CAST(CAST(timestamp_end + INTERVAL 2 HOUR AS DATE)"
-    " + (1 - dayofweek(CAST(timestamp_end + INTERVAL 2 HOUR AS DATE))) AS DATE)"
+    " + CAST(1 - dayofweek(CAST(timestamp_end + INTERVAL 2 HOUR AS DATE)) AS INTEGER) AS DATE)"
 )
 
 
@@ -268,8 +268,8 @@ STATUS_GATE = f"""
 WITH projects AS (
   SELECT project_key, bool_or(to_status IS NULL) AS has_null_status
   FROM status_log WHERE ticket_id IS NOT NULL GROUP BY ALL
-), undefined AS ({_UNDEFINED})
-SELECT p.project_key, count(u.project_key) = 0 AS passed,
+), undefined AS (SELECT project_key, status, 1 AS hit FROM ({_UNDEFINED}))
+SELECT p.project_key, count(u.hit) = 0 AS passed,
        coalesce(list_sort(list(u.status) FILTER (WHERE u.status IS NOT NULL)), []::VARCHAR[]) AS undefined,
        p.has_null_status
 FROM projects p LEFT JOIN undefined u ON p.project_key IS NOT DISTINCT FROM u.project_key
@@ -299,7 +299,7 @@ FROM l FULL JOIN b ON l.project_key IS NOT DISTINCT FROM b.project_key"""
 ISSUE_SCAN = """
 SELECT page_no, issue_id, key, fields.project AS project, fields.issuetype AS issuetype,
        CAST(coalesce(len(changelog.histories), 0) AS BIGINT) AS histories,
-       CAST(coalesce((SELECT sum(len(list_filter(coalesce(h.items, []), i -> i.field = 'status')))
+       CAST(coalesce((SELECT sum(len(list_filter(coalesce(h.items, []), lambda i: i.field = 'status')))
                       FROM (SELECT unnest(changelog.histories) AS h)), 0) AS BIGINT) AS status_items
 FROM issue_pages"""
 

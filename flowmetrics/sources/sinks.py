@@ -3,7 +3,8 @@
 Reports are written with a global sort (a range-partitioned shuffle, then a
 sort within each partition), so part files are in key order and each holds a
 bounded slice. CSV output carries a header and a microsecond timestamp format
-with an explicit offset, so that a transition file written here is read back
+with an explicit offset and keeps leading and trailing spaces (a status
+``Done `` stays distinct from ``Done``), so that a transition file written here is read back
 by ``read_transitions`` and parses to the same instants.
 """
 
@@ -32,6 +33,8 @@ def write_report(
             writer.option("header", True)
             .option("sep", sep)
             .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
         )
     writer.save(path)
 
