@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowmetrics.functions.timestamps import parse_change_time
+from flowmetrics.functions.timestamps import with_change_time
 
 TRANSITION_COLUMNS = ("ticket_id", "project_key", "from_status", "to_status", "changed_at")
 
@@ -36,18 +36,14 @@ def normalize_timestamps(
     """
     cols = _present(df, TRANSITION_COLUMNS) + [c for c in keep if c not in TRANSITION_COLUMNS]
     dtype = dict(df.dtypes)[column]
+    with_ticket = df.where(F.col("ticket_id").isNotNull())
     if dtype == "timestamp":
-        parsed = F.col(column)
+        parsed = with_ticket.withColumn(_PARSED, F.col(column))
     elif dtype == "timestamp_ntz":
-        parsed = F.to_utc_timestamp(F.col(column), "UTC")
+        parsed = with_ticket.withColumn(_PARSED, F.to_utc_timestamp(F.col(column), "UTC"))
     else:
-        parsed = parse_change_time(column)
-    out = (
-        df.where(F.col("ticket_id").isNotNull())
-        .withColumn(_PARSED, parsed)
-        .where(F.col(_PARSED).isNotNull())
-        .withColumn(column, F.col(_PARSED))
-    )
+        parsed = with_change_time(with_ticket, column, _PARSED)
+    out = parsed.where(F.col(_PARSED).isNotNull()).withColumn(column, F.col(_PARSED))
     return out.select(*cols)
 
 
@@ -58,9 +54,8 @@ def timestamp_rejects(df: DataFrame, column: str = "changed_at") -> DataFrame:
     ``ticket_id``, ``project_key``, ``to_status`` and ``loaded_at`` when present.
     """
     cols = _present(df, ("ticket_id", "project_key", "to_status", column, "loaded_at"))
-    return df.where(
-        F.col("ticket_id").isNotNull() & parse_change_time(column).isNull()
-    ).select(*cols)
+    parsed = with_change_time(df.where(F.col("ticket_id").isNotNull()), column, _PARSED)
+    return parsed.where(F.col(_PARSED).isNull()).select(*cols)
 
 
 def transition_dedup(df: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowmetrics.functions.timestamps import parse_change_time
+from flowmetrics.functions.timestamps import with_change_time
 from flowmetrics.operators.joins import bounded_broadcast
 from flowmetrics.operators.lifecycle import cycle_time
 from flowmetrics.operators.rolling import rolling_metrics
@@ -75,7 +75,8 @@ def status_rejections(log: DataFrame, boards: DataFrame) -> DataFrame:
 def time_rejections(log: DataFrame, column: str = "changed_at") -> DataFrame:
     """``project_key, reason, value`` for each distinct missing or unparseable time text."""
     return (
-        log.where(F.col("ticket_id").isNotNull() & parse_change_time(column).isNull())
+        with_change_time(log.where(F.col("ticket_id").isNotNull()), column, "__parsed")
+        .where(F.col("__parsed").isNull())
         .select(
             "project_key",
             F.lit("unparseable_time").alias("reason"),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowmetrics.functions.timestamps import parse_change_time
+from flowmetrics.functions.timestamps import with_change_time
 
 TRANSITION_TEXT_COLUMNS = ("ticket_id", "project_key", "from_status", "to_status", "changed_at")
 
@@ -101,9 +101,8 @@ def changelog_export_load(rows: DataFrame) -> DataFrame:
     fraction kept); rows whose time does not parse are left out (see
     ``changelog_export_rejects``).
     """
-    parsed = parse_change_time("changed_at")
     return (
-        rows.withColumn("__ts", parsed)
+        with_change_time(rows, "changed_at", "__ts")
         .where(F.col("__ts").isNotNull())
         .select("ticket_id", "from_status", "to_status", F.col("__ts").alias("changed_at"))
     )
@@ -111,7 +110,8 @@ def changelog_export_load(rows: DataFrame) -> DataFrame:
 
 def changelog_export_rejects(rows: DataFrame) -> DataFrame:
     """Export rows whose change time is null or does not parse, as raw text."""
-    return rows.where(parse_change_time("changed_at").isNull())
+    parsed = with_change_time(rows, "changed_at", "__ts")
+    return parsed.where(F.col("__ts").isNull()).drop("__ts")
 
 
 def read_issue_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -169,7 +169,7 @@ def flatten_changelog(issues: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     )
     return (
         per_item.where(F.col("i.field") == "status")
-        .withColumn("changed_at", parse_change_time("__created"))
+        .transform(lambda df: with_change_time(df, "__created", "changed_at"))
         .where(F.col("changed_at").isNotNull())
         .select(
             *keep,

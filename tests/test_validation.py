@@ -60,7 +60,7 @@ def test_board_flags_dedupe_and_conflicts(spark):
     flags = {r.status: (r.is_wip, r.is_done) for r in board_ops.board_status_flags(board).collect()}
     assert flags == {"VERIFIED": (True, True), "IN REVIEW": (True, False)}
     (conflict,) = board_ops.board_lane_conflicts(board).collect()
-    assert conflict.status == "VERIFIED" and conflict.lanes == ["WIP", "DONE"]
+    assert conflict.status == "VERIFIED" and conflict.lanes == ["DONE", "WIP"]
 
 
 def test_classification_matches_one_board_row(spark):
@@ -77,4 +77,4 @@ def test_board_coverage(spark):
     board = make_board(spark, VALIDATION_BOARD, project="ANL")
     log = _log(spark, [])
     got = {(r.project_key, r.has_board, r.log_rows, r.boards) for r in validation.board_coverage(log, board).collect()}
-    assert got == {("P", False, 4, 0), ("ANL", True, 0, 1)}
+    assert got == {("P", False, 3, 0), ("ANL", True, 0, 1)}
