@@ -128,11 +128,16 @@ def transition_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changelog_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed transitions of the changelog export, written by change time, read back."""
-    typed = readers.changelog_export_load(table(spark, data_dir, "changelog_rows"))
+    """Typed transitions of the changelog export, written by change time, read back.
+
+    Rows whose time does not parse are written to ``rejected`` beside them.
+    """
+    rows = table(spark, data_dir, "changelog_rows")
     path = output_dir(spark, "changelog-transitions")
-    write_report(typed, path, ["changed_at", "ticket_id"])
-    return read_report(spark, path, typed)
+    write_report(readers.changelog_export_rejects(rows), f"{path}/rejected")
+    typed = readers.changelog_export_load(rows)
+    write_report(typed, f"{path}/transitions", ["changed_at", "ticket_id"])
+    return read_report(spark, f"{path}/transitions", typed)
 
 
 def issue_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,19 +178,37 @@ def changelog_extract(spark: SparkSession, data_dir: str, name: str = DEFAULT_FI
 
 
 def transition_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All three transition sources in one schema, with the source of each row."""
+    """All three transition sources in one schema, with the source of each row.
+
+    Status-log and export rows whose time is missing or does not parse are
+    written, raw and tagged with their source, to ``rejected`` beside the
+    unified table.
+    """
     cols = ["ticket_id", "from_status", "to_status", "changed_at"]
-    log = _transitions(spark, data_dir).select(*cols, F.lit("status_log").alias("source"))
-    export = readers.changelog_export_load(table(spark, data_dir, "changelog_rows")).select(
+    log_rows = _log(spark, data_dir)
+    export_rows = table(spark, data_dir, "changelog_rows")
+    path = output_dir(spark, "transitions")
+    rejects = (
+        timestamp_rejects(log_rows)
+        .withColumn("source", F.lit("status_log"))
+        .unionByName(
+            readers.changelog_export_rejects(export_rows).withColumn(
+                "source", F.lit("changelog_rows")
+            ),
+            allowMissingColumns=True,
+        )
+    )
+    write_report(rejects, f"{path}/rejected")
+    log = normalize_timestamps(log_rows).select(*cols, F.lit("status_log").alias("source"))
+    export = readers.changelog_export_load(export_rows).select(
         *cols, F.lit("changelog_rows").alias("source")
     )
     pages = readers.flatten_changelog(table(spark, data_dir, "issue_pages")).select(
         *cols, F.lit("issue_pages").alias("source")
     )
     unified = log.unionByName(export).unionByName(pages)
-    path = output_dir(spark, "transitions")
-    write_report(unified, path)
-    return read_report(spark, path, unified)
+    write_report(unified, f"{path}/transitions")
+    return read_report(spark, f"{path}/transitions", unified)
 
 
 # --------------------------------------------------------------------------
@@ -450,31 +473,30 @@ def board_weekly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate each project, write rejections, per-ticket and weekly reports."""
-    report = reports.flow_metrics_report(_log(spark, data_dir), _boards(spark, data_dir))
-    path = output_dir(spark, "flow-report")
-    reports.write_flow_report(report, path)
-    return read_report(spark, f"{path}/tickets", report.tickets)
+    report = reports.flow_metrics_report(
+        _log(spark, data_dir), _boards(spark, data_dir), out_dir=output_dir(spark, "flow-report")
+    )
+    return report.tickets
 
 
 def issue_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flow job from saved issue pages."""
     report = reports.issue_flow_report(
-        table(spark, data_dir, "issue_pages"), _boards(spark, data_dir)
+        table(spark, data_dir, "issue_pages"),
+        _boards(spark, data_dir),
+        out_dir=output_dir(spark, "issue-flow-report"),
     )
-    path = output_dir(spark, "issue-flow-report")
-    reports.write_flow_report(report, path)
-    return read_report(spark, f"{path}/tickets", report.tickets)
+    return report.tickets
 
 
 def changelog_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly metrics from the changelog export on a +02:00 wall clock."""
     report = reports.changelog_flow_report(
-        table(spark, data_dir, "changelog_rows"), _boards(spark, data_dir)
+        table(spark, data_dir, "changelog_rows"),
+        _boards(spark, data_dir),
+        out_dir=output_dir(spark, "changelog-flow-report"),
     )
-    path = output_dir(spark, "changelog-flow-report")
-    write_report(report.rejected, f"{path}/rejected", ["project_key", "reason", "value"])
-    write_report(report.weekly, f"{path}/weekly", ["project_key", "startdate"])
-    return read_report(spark, f"{path}/weekly", report.weekly)
+    return report.weekly
 
 
 def ticket_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -483,7 +505,7 @@ def ticket_report(spark: SparkSession, data_dir: str) -> DataFrame:
         *reports.TICKET_REPORT_COLUMNS
     )
     path = output_dir(spark, "ticket-report")
-    write_report(tickets, path, ["project_key", "timestamp_end", "ticket_id"], fmt="csv")
+    write_report(tickets, path, ["timestamp_end", "ticket_id", "project_key"], fmt="csv")
     return read_report(spark, path, tickets, fmt="csv")
 
 

@@ -12,7 +12,8 @@ Plan shape: the gate reduces the log to distinct (project, status) and
 broadcast after a size check. Accepted projects (one row each) filter the
 transitions by a broadcast semi join before the lifecycle shuffle, so rejected
 projects never reach it. The lifecycle table feeds both the per-ticket and the
-weekly report; callers that write both may persist it.
+weekly report; ``deliver_flow_report`` writes it once and builds both from
+the written copy.
 """
 
 from __future__ import annotations
@@ -118,36 +119,91 @@ def write_flow_report(report: FlowReport, out_dir: str, fmt: str = "parquet") ->
     """Write rejections first, then tickets by finish time and weeks by project and date."""
     write_report(report.rejected, f"{out_dir}/rejected", ["project_key", "reason", "value"], fmt)
     write_report(
-        report.tickets, f"{out_dir}/tickets", ["project_key", "timestamp_end", "ticket_id"], fmt
+        report.tickets, f"{out_dir}/tickets", ["timestamp_end", "ticket_id", "project_key"], fmt
     )
     write_report(report.weekly, f"{out_dir}/weekly", ["project_key", "startdate"], fmt)
 
 
+def deliver_flow_report(
+    transitions: DataFrame,
+    boards: DataFrame,
+    rejected: DataFrame,
+    log_for_projects: DataFrame,
+    out_dir: str,
+    lookback_days: float = 7,
+    method: str = "window",
+    week_tz: str = "UTC",
+) -> FlowReport:
+    """Run a flow job in stages under ``out_dir`` and return the written tables.
+
+    1. ``rejected``: the gate, written before any metric and read back, so the
+       validation pass over the log runs once.
+    2. ``lifecycles``: start, end and cycle time of every ticket of accepted
+       projects, written and read back. It is one row per ticket, far smaller
+       than the log, and both reports are computed from it; the written table
+       also cuts the lineage, so a lost executor recomputes from it and not
+       from the raw log.
+    3. ``tickets`` ordered by finish time, then ``weekly`` by project and week.
+    """
+    spark = transitions.sparkSession
+    write_report(rejected, f"{out_dir}/rejected", ["project_key", "reason", "value"])
+    gate = spark.read.parquet(f"{out_dir}/rejected")
+    kept = accepted_only(transitions, log_for_projects, gate)
+    write_report(cycle_time(kept, boards), f"{out_dir}/lifecycles")
+    ct = spark.read.parquet(f"{out_dir}/lifecycles")
+    tickets = rolling_metrics(ct, ("project_key",), lookback_days, method).select(
+        *TICKET_REPORT_COLUMNS
+    )
+    write_report(tickets, f"{out_dir}/tickets", ["timestamp_end", "ticket_id", "project_key"])
+    weekly = weekly_metrics(ct, ("project_key",), tz=week_tz).select(*WEEKLY_REPORT_COLUMNS)
+    write_report(weekly, f"{out_dir}/weekly", ["project_key", "startdate"])
+    return FlowReport(
+        spark.read.parquet(f"{out_dir}/tickets"), spark.read.parquet(f"{out_dir}/weekly"), gate
+    )
+
+
+def _run(transitions, boards, rejected, log_for_projects, lookback_days, method, week_tz, out_dir):
+    if out_dir is None:
+        return gated_reports(
+            transitions, boards, rejected, log_for_projects, lookback_days, method, week_tz
+        )
+    return deliver_flow_report(
+        transitions, boards, rejected, log_for_projects, out_dir, lookback_days, method, week_tz
+    )
+
+
 def flow_metrics_report(
     log: DataFrame,
     boards: DataFrame,
     lookback_days: float = 7,
     method: str = "window",
+    out_dir: str | None = None,
 ) -> FlowReport:
     """The metrics job over a wide status log and board table.
 
     Rows without a ticket id are dropped. A project is rejected for an
     undefined status, a missing or unparseable change time, or a missing board.
+    With ``out_dir`` the job runs in written stages (``deliver_flow_report``);
+    without it the three tables are returned as plans.
     """
     rejected = status_rejections(log, boards).unionByName(time_rejections(log))
     transitions = normalize_timestamps(log)
-    return gated_reports(transitions, boards, rejected, log, lookback_days, method)
+    return _run(transitions, boards, rejected, log, lookback_days, method, "UTC", out_dir)
 
 
 def issue_flow_report(
-    issues: DataFrame, boards: DataFrame, lookback_days: float = 7, method: str = "window"
+    issues: DataFrame,
+    boards: DataFrame,
+    lookback_days: float = 7,
+    method: str = "window",
+    out_dir: str | None = None,
 ) -> FlowReport:
     """The metrics job from saved issue pages: flatten, gate per project, report."""
     from flowmetrics.sources.readers import flatten_changelog
 
     transitions = flatten_changelog(issues)
     rejected = status_rejections(transitions, boards)
-    return gated_reports(transitions, boards, rejected, transitions, lookback_days, method)
+    return _run(transitions, boards, rejected, transitions, lookback_days, method, "UTC", out_dir)
 
 
 def project_of_ticket(ticket_id: str = "ticket_id"):
@@ -156,7 +212,11 @@ def project_of_ticket(ticket_id: str = "ticket_id"):
 
 
 def changelog_flow_report(
-    rows: DataFrame, boards: DataFrame, week_tz: str = "+02:00", method: str = "window"
+    rows: DataFrame,
+    boards: DataFrame,
+    week_tz: str = "+02:00",
+    method: str = "window",
+    out_dir: str | None = None,
 ) -> FlowReport:
     """Weekly metrics from a four-column changelog export, weeks on ``week_tz``."""
     from flowmetrics.sources.readers import changelog_export_load
@@ -164,4 +224,4 @@ def changelog_flow_report(
     transitions = changelog_export_load(rows).withColumn("project_key", project_of_ticket())
     raw = rows.withColumn("project_key", project_of_ticket())
     rejected = status_rejections(raw, boards)
-    return gated_reports(transitions, boards, rejected, raw, 7, method, week_tz)
+    return _run(transitions, boards, rejected, raw, 7, method, week_tz, out_dir)
