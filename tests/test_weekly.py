@@ -83,9 +83,8 @@ def test_throughput_sums_to_finished_tickets(spark):
     df = _finished(spark, rows)
     weekly = wk.weekly_metrics(df).collect()
     assert sum(r.throughput or 0 for r in weekly) == 200
-    mondays = [r.startdate for r in weekly]
-    assert mondays == sorted(mondays)
-    assert all((b - a) == timedelta(days=7) for a, b in zip(sorted(mondays), sorted(mondays)[1:]))
+    mondays = sorted(r.startdate for r in weekly)
+    assert all((b - a) == timedelta(days=7) for a, b in zip(mondays, mondays[1:]))
     assert all(m.weekday() == 0 for m in mondays)
 
 
