@@ -13,6 +13,14 @@ bucket)`` and only home rows are kept. A home row's frame lies in its own and
 the previous bucket, both present in its partition, so the answer is exact
 while a long history spreads over as many tasks as it has lookback periods.
 
+Hot series. One project may hold a third of all tickets, so one lookback
+period of it can be too large for one task. The busiest period of every
+series is counted first (a small aggregate); a series whose busiest period
+exceeds ``target_rows`` has its buckets cut ``k`` times shorter, each row
+copied into the ``k`` buckets after its home. A bucket then holds its own
+home rows plus the lookback before them, still every frame it needs, and the
+series' home rows spread over ``k`` times as many tasks.
+
 Two physical methods give the same result:
 
 * ``"window"`` (default): Spark's window operator with the exact
@@ -40,21 +48,63 @@ from flowmetrics.functions.stats import (
     round_up,
 )
 from flowmetrics.functions.weeks import MICROS_PER_DAY
+from flowmetrics.operators.joins import bounded_broadcast
 
 METHODS = ("window", "arrow")
 
 _END_US = "__end_us"
 _BUCKET = "__bucket"
 _HOME = "__home"
+_SPLIT = "__split"
 
+# Most buckets one lookback period of one series is split into.
+MAX_SPLIT = 64
+# Home rows per window task before a series' periods are split.
+TARGET_ROWS = 1_000_000
 
-def _bucketed(finished: DataFrame, lookback_us: int) -> DataFrame:
-    """Each row in its home bucket and, as a copy, in the next one."""
-    home = F.floor(F.col(_END_US) / F.lit(lookback_us))
-    return (
-        finished.withColumn(_END_US, F.unix_micros("timestamp_end"))
-        .withColumn(_HOME, home)
-        .withColumn(_BUCKET, F.explode(F.array(F.col(_HOME), F.col(_HOME) + F.lit(1))))
+
+def _bucketed(
+    finished: DataFrame, lookback_us: int, by: tuple[str, ...] = (), target_rows: int | None = None
+) -> DataFrame:
+    """Each row in its home bucket and, as copies, in the buckets whose frames reach it.
+
+    Buckets are ``ceil(lookback / k)`` long, so a row is copied into the ``k``
+    buckets after its home. ``k`` is 1 unless ``target_rows`` is set: then each
+    series gets the smallest ``k`` (up to ``MAX_SPLIT``) for which its busiest
+    lookback period, split ``k`` ways, stays within ``target_rows`` home rows
+    per task. The per-series counts are one small aggregate, broadcast after a
+    size check.
+    """
+    end_us = F.unix_micros("timestamp_end")
+    rows = finished.withColumn(_END_US, end_us)
+    if target_rows is None:
+        split = rows.withColumn(_SPLIT, F.lit(1).cast("bigint"))
+    else:
+        period = F.floor(F.col(_END_US) / F.lit(lookback_us))
+        busiest = (
+            rows.groupBy(*by, period.alias("__period"))
+            .agg(F.count(F.lit(1)).alias("__n"))
+            .groupBy(*by)
+            .agg(F.max("__n").alias("__n"))
+        )
+        k = F.least(F.ceil(F.col("__n") / F.lit(int(target_rows))), F.lit(MAX_SPLIT))
+        splits = busiest.select(
+            *[F.col(c).alias(f"__s_{c}") for c in by],
+            F.greatest(k, F.lit(1)).cast("bigint").alias(_SPLIT),
+        )
+        if by:
+            on = [F.col(c).eqNullSafe(F.col(f"__s_{c}")) for c in by]
+            split = rows.join(bounded_broadcast(splits), on, "left").select(
+                *[F.col(c) for c in rows.columns],
+                F.coalesce(F.col(_SPLIT), F.lit(1)).cast("bigint").alias(_SPLIT),
+            )
+        else:
+            one = splits.first()
+            split = rows.withColumn(_SPLIT, F.lit(one[_SPLIT] if one else 1).cast("bigint"))
+    width = F.ceil(F.lit(lookback_us) / F.col(_SPLIT))
+    home = F.floor(F.col(_END_US) / width)
+    return split.withColumn(_HOME, home).withColumn(
+        _BUCKET, F.explode(F.sequence(F.col(_HOME), F.col(_HOME) + F.col(_SPLIT)))
     )
 
 
@@ -123,6 +173,7 @@ def rolling_metrics(
     lookback_days: float = 7,
     method: str = "window",
     approx: bool = False,
+    target_rows: int | None = TARGET_ROWS,
 ) -> DataFrame:
     """Trailing-frame median, p85 and throughput per finished ticket.
 
@@ -130,6 +181,8 @@ def rolling_metrics(
     cycletime`` and the ``by`` columns; open tickets (null end) are skipped.
     ``by=()`` treats all tickets as one flow. Returns the input columns plus
     ``median_cycletime, p85_cycletime, throughput`` (all bigint).
+    ``target_rows`` bounds the home rows per window task by splitting the
+    lookback periods of busy series (``None``: never split).
     """
     if method not in METHODS:
         raise ValueError(f"method must be one of {METHODS}, got {method!r}")
@@ -137,7 +190,7 @@ def rolling_metrics(
     lookback_us = int(round(lookback_days * MICROS_PER_DAY))
     out_cols = list(cycle_times.columns)
     finished = cycle_times.where(F.col("timestamp_end").isNotNull())
-    bucketed = _bucketed(finished, lookback_us)
+    bucketed = _bucketed(finished, lookback_us, by, target_rows)
     if method == "arrow" and not approx:
         return _by_arrow(bucketed, by, lookback_us, out_cols)
     result = _by_window(bucketed, by, lookback_us, approx)
@@ -148,6 +201,7 @@ def rolling_throughput(
     cycle_times: DataFrame,
     by: tuple[str, ...] | list[str] = ("project_key",),
     lookback_days: float = 7,
+    target_rows: int | None = TARGET_ROWS,
 ) -> DataFrame:
     """Tickets of the same series finished in the trailing frame of each ticket.
 
@@ -164,7 +218,7 @@ def rolling_throughput(
         .rangeBetween(-lookback_us, 0)
     )
     return (
-        _bucketed(finished, lookback_us)
+        _bucketed(finished, lookback_us, by, target_rows)
         .withColumn("throughput", F.count(F.lit(1)).over(w))
         .where(F.col(_BUCKET) == F.col(_HOME))
         .select(*by, "ticket_id", "timestamp_end", "throughput")

@@ -123,3 +123,16 @@ def test_approx_is_close(spark):
 def test_unknown_method_rejected(spark):
     with pytest.raises(ValueError):
         rolling_metrics(_frame(spark, [("A", ts("2024-01-01"), 1)]), method="loop")
+
+
+@pytest.mark.parametrize("method", ["window", "arrow"])
+def test_split_hot_series_changes_nothing(spark, method):
+    rows = [(f"T{i}", ts("2024-01-01") + timedelta(minutes=97 * i), (i * 7) % 23) for i in range(400)]
+    cold = [("C1", ts("2024-01-03"), 4), ("C2", ts("2024-01-04"), 9)]
+    df = _frame(spark, rows, "HOT").unionByName(_frame(spark, cold, "COLD"))
+    whole = _metrics(df, method=method, target_rows=None)
+    split = _metrics(df, method=method, target_rows=10)
+    assert split == whole
+    assert _metrics(df, by=(), method=method, target_rows=7) == _metrics(df, by=(), method=method, target_rows=None)
+    counts = {r.ticket_id: r.throughput for r in rolling_throughput(df, target_rows=5).collect()}
+    assert counts == {k: v[2] for k, v in whole.items()}
