@@ -218,10 +218,13 @@ def changelog_flow_report(
     method: str = "window",
     out_dir: str | None = None,
 ) -> FlowReport:
-    """Weekly metrics from a four-column changelog export, weeks on ``week_tz``."""
+    """Weekly metrics from a four-column changelog export, weeks on ``week_tz``.
+
+    The project is the ticket-id prefix; the gate runs over the rows whose
+    change time parses, the same rows the metrics use.
+    """
     from flowmetrics.sources.readers import changelog_export_load
 
     transitions = changelog_export_load(rows).withColumn("project_key", project_of_ticket())
-    raw = rows.withColumn("project_key", project_of_ticket())
-    rejected = status_rejections(raw, boards)
-    return _run(transitions, boards, rejected, raw, 7, method, week_tz, out_dir)
+    rejected = status_rejections(transitions, boards)
+    return _run(transitions, boards, rejected, transitions, 7, method, week_tz, out_dir)

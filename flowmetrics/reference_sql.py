@@ -368,6 +368,50 @@ rolled AS ({_rolling('project_key', 7)})
 SELECT * FROM rolled r
 WHERE NOT EXISTS (SELECT 1 FROM rejected x WHERE x.project_key IS NOT DISTINCT FROM r.project_key)"""
 
+def _undefined_over(source: str) -> str:
+    """Distinct undefined (project, upper-cased status) pairs of transition CTE ``source``."""
+    return f"""
+SELECT DISTINCT s.project_key, upper(s.to_status) AS status FROM {source} s
+WHERE NOT EXISTS (
+  SELECT 1 FROM boards b
+  WHERE b.project_key = s.project_key AND upper(b.lane) IN ('TODO', 'WIP', 'DONE', 'IGNORE')
+    AND upper(b.status_name) = upper(s.to_status))"""
+
+
+def _gate_over(source: str) -> str:
+    """Rejected projects of transition CTE ``source``: an undefined status or no board."""
+    return f"""
+rejected AS (
+  SELECT project_key FROM ({_undefined_over(source)})
+  UNION SELECT project_key FROM {source} p
+        WHERE NOT EXISTS (SELECT 1 FROM boards b WHERE b.project_key = p.project_key)
+)"""
+
+
+ISSUE_FLOW_REPORT = f"""WITH {_flat('issue_pages')},
+transitions AS (SELECT * FROM flat WHERE changed_at IS NOT NULL),
+{FLAGS},
+{LIFECYCLE},
+{_gate_over('transitions')},
+rolled AS ({_rolling('project_key', 7)})
+SELECT * FROM rolled r
+WHERE NOT EXISTS (SELECT 1 FROM rejected x WHERE x.project_key IS NOT DISTINCT FROM r.project_key)"""
+
+CHANGELOG_FLOW_REPORT = f"""WITH transitions AS (
+  SELECT ticket_id, split_part(ticket_id, '-', 1) AS project_key, from_status, to_status,
+         {_parse('changed_at')} AS changed_at
+  FROM changelog_rows WHERE ({_parse('changed_at')}) IS NOT NULL
+),
+{FLAGS},
+{LIFECYCLE},
+{_gate_over('transitions')},
+kept AS (
+  SELECT * FROM done d
+  WHERE NOT EXISTS (SELECT 1 FROM rejected x WHERE x.project_key IS NOT DISTINCT FROM d.project_key)
+),
+{_weekly('project_key', PLUS2_WEEK, 'kept')}"""
+
+
 ORACLE_SQL = {
     "normalize_timestamps": NORMALIZE_TIMESTAMPS,
     "timestamp_rejects": TIMESTAMP_REJECTS,
@@ -393,6 +437,8 @@ ORACLE_SQL = {
     "rolling_throughput": ROLLING_THROUGHPUT,
     "ticket_report": TICKET_REPORT,
     "flow_metrics_report": FLOW_METRICS_REPORT,
+    "issue_flow_report": ISSUE_FLOW_REPORT,
+    "changelog_flow_report": CHANGELOG_FLOW_REPORT,
     "cycle_time_percentiles_by_project": CYCLE_TIME_PERCENTILES_BY_PROJECT,
     "cycle_time_histogram": CYCLE_TIME_HISTOGRAM,
     "cycle_time_scatter": CYCLE_TIME_SCATTER,
