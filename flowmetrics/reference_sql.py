@@ -412,6 +412,44 @@ kept AS (
 {_weekly('project_key', PLUS2_WEEK, 'kept')}"""
 
 
+BOARD_WEEKLY_METRICS = f"""WITH board_issues AS (
+  SELECT b.board_id, i.key, i.changelog
+  FROM (SELECT DISTINCT board_id, filter_id FROM boards) b
+  JOIN saved_filters f ON f.filter_id = b.filter_id
+  JOIN issue_pages i ON list_contains(f.project_keys, i.fields.project)
+   AND (f.issue_types IS NULL OR list_contains(f.issue_types, i.fields.issuetype))
+),
+hist AS (SELECT board_id, key, unnest(changelog.histories) AS h FROM board_issues),
+items AS (SELECT board_id, key, h.created AS created, unnest(h.items) AS i FROM hist),
+flat AS (
+  SELECT board_id, key AS ticket_id, i.toString AS to_status, {_parse('created')} AS changed_at
+  FROM items WHERE i.field = 'status'
+),
+board_flags AS (
+  SELECT board_id, upper(status_name) AS status,
+         bool_or(upper(lane) = 'WIP') AS is_wip, bool_or(upper(lane) = 'DONE') AS is_done
+  FROM boards WHERE status_name IS NOT NULL GROUP BY ALL
+),
+classified AS (
+  SELECT t.board_id, t.ticket_id, t.changed_at,
+         coalesce(f.is_wip, false) AS is_wip, coalesce(f.is_done, false) AS is_done
+  FROM flat t LEFT JOIN board_flags f ON t.board_id = f.board_id AND upper(t.to_status) = f.status
+  WHERE t.changed_at IS NOT NULL
+),
+lifecycle AS (
+  SELECT board_id, ticket_id,
+         min(changed_at) FILTER (WHERE is_wip) AS timestamp_start,
+         max(changed_at) FILTER (WHERE is_done) AS timestamp_end
+  FROM classified GROUP BY board_id, ticket_id
+  HAVING min(changed_at) FILTER (WHERE is_wip) IS NOT NULL
+),
+done AS (
+  SELECT *, CAST(ceil((epoch_us(timestamp_end) - epoch_us(timestamp_start)) / 86400000000.0) AS BIGINT) AS cycletime
+  FROM lifecycle WHERE timestamp_end IS NOT NULL
+),
+{_weekly('board_id', SUNDAY_WEEK)}"""
+
+
 ORACLE_SQL = {
     "normalize_timestamps": NORMALIZE_TIMESTAMPS,
     "timestamp_rejects": TIMESTAMP_REJECTS,
@@ -439,6 +477,7 @@ ORACLE_SQL = {
     "flow_metrics_report": FLOW_METRICS_REPORT,
     "issue_flow_report": ISSUE_FLOW_REPORT,
     "changelog_flow_report": CHANGELOG_FLOW_REPORT,
+    "board_weekly_metrics": BOARD_WEEKLY_METRICS,
     "cycle_time_percentiles_by_project": CYCLE_TIME_PERCENTILES_BY_PROJECT,
     "cycle_time_histogram": CYCLE_TIME_HISTOGRAM,
     "cycle_time_scatter": CYCLE_TIME_SCATTER,
