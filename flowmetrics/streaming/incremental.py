@@ -22,7 +22,6 @@ from flowmetrics.streaming import tables
 from flowmetrics.streaming.lifecycle import (
     KEY,
     LIFECYCLE_SCHEMA,
-    current_lifecycles,
     lifecycle_updates,
     with_cycle_time,
 )
