@@ -16,13 +16,14 @@ def in_blocks(df: DataFrame, group: str, member: str, blocks: Column) -> DataFra
     A group is cut into ``blocks`` parts by a hash of ``member``, and each pair of
     parts becomes a unit of work, ``unit``. A group of one part, the usual case,
     is one unit and its rows are not repeated. ``unit`` is a hash: rows of
-    different groups can share it, so compare ``group`` too.
+    different groups can share it, so compare ``group`` too. ``part`` is the row's
+    own part: pairs within one also meet in units where it is not alone.
     """
     spread = df.withColumn("_blocks", F.greatest(blocks.cast("int"), F.lit(1)))
-    spread = spread.withColumn("_own", F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int"))
+    spread = spread.withColumn("part", F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int"))
     spread = spread.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-    unit = F.xxhash64(group, F.least("_own", "_other"), F.greatest("_own", "_other"))
-    return spread.withColumn("unit", unit).drop("_blocks", "_own", "_other")
+    unit = F.xxhash64(group, F.least("part", "_other"), F.greatest("part", "_other"))
+    return spread.withColumn("unit", unit).drop("_blocks", "_other")
 
 
 def map_units(df: DataFrame, run: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

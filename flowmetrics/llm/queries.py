@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmetrics.llm import bpe, packing, similarity
+from flowmetrics.llm import bpe, near_vectors, neighbours, packing, similarity, token_counts
 from flowmetrics.llm import toxicity as tox
 from flowmetrics.llm.storage import read_table
 
@@ -65,3 +65,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of similar documents, by the smallest id in it."""
     return similarity.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors by inner product of every twentieth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to near copies of it, and the one vector kept of each group."""
+    return near_vectors.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens each document has in its most likely unigram segmentation."""
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), byte_bpe_path())
