@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmetrics.llm import bpe, near_vectors, neighbours, packing, similarity, token_counts
+from flowmetrics.llm import bpe, near_vectors, neighbours, packing, personal, secret_scan, similarity, token_counts, urls
 from flowmetrics.llm import toxicity as tox
 from flowmetrics.llm.storage import read_table
 
@@ -81,3 +81,55 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens each document has in its most likely unigram segmentation."""
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), byte_bpe_path())
+
+
+def _named(kind: str, column: str | None = None):
+    """Spans as an array of ``kind:start:end``."""
+    return F.transform(column or kind, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: counts by format, a digest of those spans, and all spans."""
+    found = personal.personal_data(read_table(spark, data_dir, "documents"))
+    known = F.concat(*[_named(k) for k in personal.KINDS])
+    return found.select(
+        "doc_id",
+        *[F.size(k).cast("long").alias(f"n_{k}") for k in personal.KINDS],
+        F.sha2(F.array_join(known, ","), 256).alias("base_sha256"),
+        F.array_join(F.concat(known, _named("other")), ",").alias("spans"),
+    )
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in each document: counts by format, a digest of those spans, and all spans."""
+    found = secret_scan.secrets(read_table(spark, data_dir, "documents"))
+
+    def ordered(kinds: list[str]):
+        """Spans of several kinds by start, then in the order of the kinds."""
+        placed = [F.transform(k, _placed(k, i)) for i, k in enumerate(kinds)]
+        return F.array_join(F.transform(F.array_sort(F.concat(*placed)), lambda s: s["name"]), ",")
+
+    kinds = [*secret_scan.KINDS]
+    return found.select(
+        "doc_id",
+        *[F.size(k).cast("long").alias(f"n_{k}") for k in kinds],
+        F.sha2(ordered(kinds), 256).alias("base_sha256"),
+        ordered([*kinds, "random"]).alias("spans"),
+    )
+
+
+def _placed(kind: str, place: int):
+    return lambda s: F.struct(s["start"].alias("start"), F.lit(place).alias("place"), F.concat_ws(":", F.lit(kind), s["start"], s["end"]).alias("name"))
+
+
+URL_RULES = [
+    urls.Rule("net", "/", allow=False),
+    urls.Rule("example.net", "/en/", allow=True),
+    urls.Rule("example.com", "/de/", allow=False),
+    urls.Rule("org", "/fr/", allow=True),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule."""
+    return urls.url_verdicts(read_table(spark, data_dir, "pages"), URL_RULES)

@@ -190,6 +190,17 @@ def _gains(model: ToxicityModel, docs: DataFrame, key: str, text: str = "text")
     return rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, gain int")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5, text: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns included, whose whole text scores below ``limit``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in small_batches(batch):
+                yield part.filter(pa.array([model.probability[model.gain(t)] < limit for t in part.column(text).to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Scores every whole text: ``key`` and ``score``, the probability that it is toxic.
 
