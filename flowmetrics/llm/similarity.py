@@ -24,9 +24,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from flowmetrics.llm.bpe import small_batches
 from flowmetrics.llm.components import connected_components
@@ -86,35 +86,42 @@ def signatures(own: np.ndarray, band: int) -> tuple[np.ndarray, bytes]:
 
 
 def _profiles(docs: DataFrame) -> DataFrame:
-    """A row for each document and band; ``set_id`` is the same for equal sets.
+    """Size, identity and cell parities of each document's set; the latter for each of its bands."""
 
-    Signatures are given for the first document with a set in each task only.
-    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in small_batches(batch):
+                rows = []
+                for key, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+                    own = shingles(text)
+                    name = xxh3_64_intdigest(own.tobytes()) - (1 << 63) if len(own) else None
+                    described = [{"band": b, "parity": signatures(own, b)[1]} for b in bands(len(own))] if len(own) else []
+                    rows.append((key, len(own), name, described))
+                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.struct([("band", pa.int32()), ("parity", pa.binary())]))]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], ["key", "size", "set_id", "bands"])
+
+    return docs.mapInArrow(run, "key long, size long, set_id long, bands array<struct<band:int,parity:binary>>")
+
+
+def _signed(docs: DataFrame) -> DataFrame:
+    """``key``, ``band`` and ``signature``: a row for each signature of the first document with a set in each task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met: set[int] = set()
+        met: set[bytes] = set()
         for batch in batches:
             for part in small_batches(batch):
                 rows = []
                 for key, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
                     own = shingles(text)
-                    if not len(own):
-                        rows.append((key, True, 0, None, None, None, None))
-                        continue
-                    name = xxh3_64_intdigest(own.tobytes()) - (1 << 63)
-                    if name in met:
-                        rows.append((key, True, len(own), name, None, None, None))
-                        continue
-                    met.add(name)
-                    for i, band in enumerate(bands(len(own))):
-                        signs, parity = signatures(own, band)
-                        rows.append((key, i == 0, len(own), name, band, signs.view(np.int64), parity))
-                kinds = [part.schema[0].type, pa.bool_(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.binary()]
-                names = ["key", "first", "size", "set_id", "band", "signatures", "parity"]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
-
-    kind = docs.schema["key"].dataType.simpleString()
-    return docs.mapInArrow(run, f"key {kind}, first boolean, size long, set_id long, band int, signatures array<long>, parity binary")
+                    name = xxh3_128_digest(own.tobytes())
+                    if len(own) and name not in met:
+                        met.add(name)
+                        rows.extend((key, band, signatures(own, band)[0].view(np.int64)) for band in bands(len(own)))
+                if rows:
+                    kinds = [pa.int64(), pa.int32(), pa.list_(pa.int64())]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], ["key", "band", "signatures"])
+
+    return docs.mapInArrow(run, "key long, band int, signatures array<long>").select("key", "band", F.explode("signatures").alias("signature"))
 
 
 def _edges(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
@@ -143,7 +150,7 @@ def _reach(n: int, close) -> Iterator[tuple[int, np.ndarray]]:
 def _alike(table: pa.Table) -> pa.Table:
     """Edges between sets with a common signature whose sizes and parities allow a link."""
     width = table.column("width").to_numpy()
-    unit, name, size = (table.column(c).to_numpy() for c in ("unit", "set_id", "size"))
+    unit, name, size = (table.column(c).to_numpy() for c in ("unit", "key", "size"))
     found: list[tuple[np.ndarray, np.ndarray]] = []
     for w in np.unique(width):
         at = np.flatnonzero(width == w)
@@ -174,7 +181,7 @@ def _alike(table: pa.Table) -> pa.Table:
 
 def _linked(table: pa.Table) -> pa.Table:
     """Edges that connect the sets of each unit as their links do."""
-    unit, name = table.column("unit").to_numpy(), table.column("set_id").to_numpy()
+    unit, name = table.column("unit").to_numpy(), table.column("key").to_numpy()
     sets = table.column("shingles").to_pylist()
     cuts = np.flatnonzero(np.r_[True, unit[1:] != unit[:-1], True])
     found = []
@@ -203,7 +210,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """Connects documents whose five-word shingles have a Jaccard similarity of 0.75 or more.
 
     Args:
-        docs: documents with unique, comparable ``key`` and ``text``; other columns are ignored.
+        docs: documents with unique whole numbers as ``key`` and with ``text``; other columns are ignored.
 
     Returns ``key``, ``n_shingles`` and ``component_id``, the smallest ``key``
     that is reachable by links. Null and empty texts have no shingles and are
@@ -211,38 +218,36 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     their own ``key``. Sets are told apart by 64-bit hashes. An empty table gives
     an empty result.
     """
-    rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
+    rows = docs.select(docs[key].cast("long").alias("key"), docs[text].alias("text"))
     profiles = saved(_profiles(rows), "shingle-profiles")
-
-    signed = profiles.where("band is not null").select("set_id", "band", F.explode("signatures").alias("signature"))
-    shared = signed.groupBy("signature").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count("*").alias("n"))
-    members = signed.join(shared.where("low < high").select("signature", "n"), "signature").distinct()
-    parities = profiles.where("band is not null").groupBy("set_id", "band").agg(F.first("parity").alias("parity"), F.first("size").alias("size"))
-    described = members.join(parities, ["set_id", "band"]).withColumn("width", F.octet_length("parity"))
-    units = in_blocks(described, "signature", "set_id", F.ceil(F.col("n") / BLOCK_SETS))
-    alike = map_units(units.select("unit", "set_id", "size", "width", "parity"), _alike, "a long, b long")
-    families = saved(connected_components(alike), "families").withColumnRenamed("node", "set_id")
+    sets = profiles.where("set_id is not null").groupBy("set_id").agg(F.min("key").alias("low"), F.count("*").alias("n"))
+    copies = profiles.select("key", "set_id").join(sets.where("n > 1"), "set_id").where("key <> low")
+    copies = saved(copies.select(F.col("key").alias("a"), F.col("low").alias("b")), "equal-sets")
+
+    met = Window.partitionBy("signature")
+    members = _signed(rows).withColumn("n", F.count("*").over(met)).where("n > 1")
+    parities = profiles.select("key", "size", F.explode("bands").alias("b")).select("key", "size", "b.band", "b.parity")
+    described = members.join(parities, ["key", "band"]).withColumn("width", F.octet_length("parity"))
+    units = in_blocks(described, "signature", "key", F.ceil(F.col("n") / BLOCK_SETS))
+    alike = map_units(units.select("unit", "key", "size", "width", "parity"), _alike, "a long, b long")
+    families = saved(connected_components(alike.union(copies)), "families").withColumnRenamed("node", "key")
 
     # One document for each set shows its shingles again.
-    shown = profiles.where("set_id is not null").groupBy("set_id").agg(F.min("key").alias("key"), F.first("size").alias("size"))
-    shown = shown.join(families, "set_id")
-    total = shown.groupBy("component").agg(F.sum("size").alias("total"))
-    shown = shown.join(total, "component")
+    shown = profiles.select("key", "size").join(families, "key").join(copies, F.col("key") == F.col("a"), "left_anti")
+    total = shown.groupBy("component").agg(F.sum("size").alias("total"), F.count("*").alias("n"))
+    shown = shown.join(total.where("n > 1"), "component")
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_batches(batch):
                 found = pa.array([shingles(t).tobytes() for t in part.column("text").to_pylist()], pa.binary())
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("set_id", "component", "total")), found], ["set_id", "component", "total", "shingles"])
-
-    texts = rows.join(shown, "key").select("set_id", "component", "total", "text")
-    whole = texts.mapInArrow(sets, "set_id long, component long, total long, shingles binary")
-    units = in_blocks(whole, "component", "set_id", F.ceil(F.col("total") / BLOCK_SHINGLES))
-    linked = connected_components(map_units(units.select("unit", "set_id", "shingles"), _linked, "a long, b long"))
-
-    nodes = profiles.where("first").select("key", "size", "set_id").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")
-    nodes = saved(nodes.withColumn("component", F.coalesce("component", "set_id")), "similar")
-    lowest = nodes.where("component is not null").groupBy("component").agg(F.min("key").alias("low"))
-    return nodes.join(lowest, "component", "left").select(
-        F.col("key").alias(key), F.col("size").alias("n_shingles"), F.coalesce("low", "key").alias("component_id")
-    )
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("key", "component", "total")), found], ["key", "component", "total", "shingles"])
+
+    texts = rows.join(shown, "key").select("key", "component", "total", "text")
+    whole = texts.mapInArrow(content, "key long, component long, total long, shingles binary")
+    units = in_blocks(whole, "component", "key", F.ceil(F.col("total") / BLOCK_SHINGLES))
+    linked = map_units(units.select("unit", "key", "shingles"), _linked, "a long, b long")
+    components = connected_components(linked.union(copies)).withColumnRenamed("node", "key")
+
+    found = profiles.select("key", "size").join(components, "key", "left")
+    return found.select(F.col("key").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "key").alias("component_id"))
