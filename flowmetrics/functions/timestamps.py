@@ -35,11 +35,11 @@ ISO_PATTERN = (
 # Day-first: d/M/yyyy with an optional space and H:m:s, one or two digits each.
 DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{1,2}):(\d{1,2}))?$"
 
-# Both shapes in one pattern, white space around them allowed: groups 1-8 are
+# Both shapes in one pattern, spaces around them allowed: groups 1-8 are
 # the ISO fields (year, month, day, hour, minute, second, fraction, offset),
 # groups 9-14 the day-first ones (day, month, year, hour, minute, second).
 CHANGE_TIME_PATTERN = (
-    r"^\s*(?:" + ISO_PATTERN[1:-1] + "|" + DAY_FIRST_PATTERN[1:-1] + r")\s*$"
+    r"^ *(?:" + ISO_PATTERN[1:-1] + "|" + DAY_FIRST_PATTERN[1:-1] + r") *\z"
 )
 
 _SEP = "\u0001"

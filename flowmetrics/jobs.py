@@ -119,11 +119,11 @@ def transition_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transition_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed transitions written as CSV by change time, read back by the scan."""
+    """Parsed transitions written as Parquet by change time, read back by the scan."""
     parsed = _transitions(spark, data_dir).select(*readers.TRANSITION_TEXT_COLUMNS)
     path = output_dir(spark, "transition-export")
-    write_report(parsed, path, ["changed_at", "ticket_id"], fmt="csv")
-    back = readers.read_transitions(spark, path, "csv")
+    write_report(parsed, path, ["changed_at", "ticket_id"])
+    back = readers.read_transitions(spark, path, "parquet")
     return normalize_timestamps(back)
 
 
@@ -172,8 +172,8 @@ def changelog_extract(spark: SparkSession, data_dir: str, name: str = DEFAULT_FI
         "ticket_id", "from_status", "to_status", "changed_at"
     )
     path = output_dir(spark, "changelog-extract")
-    write_report(flat, path, ["changed_at", "ticket_id"], fmt="csv")
-    back = readers.read_transitions(spark, path, "csv")
+    write_report(flat, path, ["changed_at", "ticket_id"])
+    back = readers.read_transitions(spark, path, "parquet")
     return normalize_timestamps(back).select("ticket_id", "from_status", "to_status", "changed_at")
 
 

@@ -73,22 +73,19 @@ def status_gate(log: DataFrame, boards: DataFrame) -> DataFrame:
     )
 
 
-def assert_statuses_defined(log: DataFrame, boards: DataFrame, max_listed: int = 1000) -> None:
-    """Raise ``ValueError`` naming every undefined status (up to ``max_listed``).
+def assert_statuses_defined(log: DataFrame, boards: DataFrame) -> None:
+    """Raise ``ValueError`` naming every undefined status of every project.
 
-    Runs one small job over the distinct statuses; nothing is raised when all
-    are defined.
+    Reads the failed rows of ``status_gate``, one per project; nothing is raised
+    when all statuses are defined.
     """
-    rows = (
-        undefined_statuses(log, boards)
-        .orderBy(F.col("project_key").asc_nulls_first(), F.col("status").asc_nulls_first())
-        .limit(max_listed + 1)
-        .collect()
-    )
-    if rows:
-        names = [f"{r['project_key']}: {r['status']}" for r in rows[:max_listed]]
-        more = " (and more)" if len(rows) > max_listed else ""
-        raise ValueError("Undefined statuses: " + ", ".join(names) + more)
+    failed = status_gate(log, boards).where("not passed").orderBy(F.col("project_key").asc_nulls_first())
+    names = []
+    for row in failed.toLocalIterator():
+        missing = [None] if row["has_null_status"] else []
+        names += [f"{row['project_key']}: {status}" for status in [*missing, *row["undefined"]]]
+    if names:
+        raise ValueError("Undefined statuses: " + ", ".join(names))
 
 
 def board_coverage(log: DataFrame, boards: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ _DAY_RE = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{1,2}):(\d{1,2}))?$"
 
 def _parse(col: str) -> str:
     """SQL expression: instant (naive UTC timestamp) of change-time text ``col``."""
-    t = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    t = f"regexp_replace({col}, '^ +| +$', '', 'g')"
     iso = f"""
       CASE WHEN regexp_matches({t}, '{_ISO_RE}') THEN
         try_strptime(

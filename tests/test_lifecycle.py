@@ -5,7 +5,7 @@ from __future__ import annotations
 from flowmetrics.operators import lifecycle as life
 from flowmetrics.operators.transitions import normalize_timestamps
 from flowmetrics.functions.weeks import elapsed_days
-from conftest import MINIMAL_BOARD, make_board, make_log, ts
+from flow_tables import MINIMAL_BOARD, make_board, make_log, ts
 
 
 def _lifecycle(spark, rows, board=MINIMAL_BOARD):

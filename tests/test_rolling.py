@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from flowmetrics.operators.rolling import rolling_metrics, rolling_throughput
-from conftest import ts
+from flow_tables import ts
 
 SCHEMA = "project_key string, ticket_id string, timestamp_start timestamp, timestamp_end timestamp, cycletime bigint"
 

@@ -12,7 +12,7 @@ from flowmetrics.operators.scope import issue_scope, saved_filter
 from flowmetrics.operators.transitions import normalize_timestamps
 from flowmetrics.sources import readers
 from flowmetrics.sources.sinks import write_report
-from conftest import ts
+from flow_tables import ts
 
 ISSUE_SCHEMA = (
     "page_no bigint, start_at bigint, issue_id bigint, key string, "

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from flowmetrics.functions.timestamps import parse_change_time
-from conftest import ts
+from flow_tables import ts
 
 PARSES = [
     ("4/8/2023 2:3:5", "2023-08-04 02:03:05"),
@@ -26,6 +26,8 @@ REJECTS = [
     "12:30:00",
     "",
     "soon",
+    "\t2023-09-26",
+    "2023-09-26\n",
     None,
 ]
 

@@ -6,7 +6,7 @@ import pytest
 
 from flowmetrics.operators import board as board_ops
 from flowmetrics.operators import validation
-from conftest import make_board, make_log
+from flow_tables import make_board, make_log
 
 VALIDATION_BOARD = {
     "TODO": ["Backlog", "To Do"],
@@ -78,3 +78,10 @@ def test_board_coverage(spark):
     log = _log(spark, [])
     got = {(r.project_key, r.has_board, r.log_rows, r.boards) for r in validation.board_coverage(log, board).collect()}
     assert got == {("P", False, 3, 0), ("ANL", True, 0, 1)}
+
+
+def test_every_undefined_status_is_named(spark):
+    names = [f"UNKNOWN {i:04}" for i in range(1500)]
+    with pytest.raises(ValueError) as failure:
+        validation.assert_statuses_defined(_log(spark, [*names, None]), make_board(spark, VALIDATION_BOARD))
+    assert str(failure.value).removeprefix("Undefined statuses: ").split(", ") == ["P: None", *(f"P: {n}" for n in names)]

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 import pytest
 
 from flowmetrics.operators import weekly as wk
-from conftest import ts
+from flow_tables import ts
 
 SCHEMA = "project_key string, ticket_id string, timestamp_start timestamp, timestamp_end timestamp, cycletime bigint"
 
