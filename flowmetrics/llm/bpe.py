@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # A space before more white space, where text may not be cut at spaces beforehand.
 SPACE_RUN = re.compile(r" (?=\s)")
+MARKS = {*".,;:!?"}
 # Encoded words kept per Python worker; beyond it the store starts afresh.
 CACHED_WORDS = 600_000
 CACHED_PAIRS = 1_000_000
@@ -58,7 +59,10 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         ids = self.older.get(word)
         if ids is None:
-            ids = self.encode(self.prefix + word)
+            if word[-1:] in MARKS and word[:-1].isalpha():  # no merge reaches from a word into the mark behind it
+                ids = self[word[:-1]] + self.encode(word[-1])
+            else:
+                ids = self.encode(self.prefix + word)
         if len(self) >= CACHED_WORDS // 2:
             self.older = dict(self)
             self.clear()
