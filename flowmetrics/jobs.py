@@ -356,11 +356,6 @@ def rolling_metrics_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_metrics(_cycle_times(spark, data_dir), ("project_key",), 7, approx=True)
 
 
-def rolling_metrics_arrow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trailing 7-day metrics computed per bucket with pandas' rolling quantile."""
-    return rolling_metrics(_cycle_times(spark, data_dir), ("project_key",), 7, method="arrow")
-
-
 # --------------------------------------------------------------------------
 # Whole-history and chart tables
 

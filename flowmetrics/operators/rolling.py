@@ -6,220 +6,165 @@ T.end``, closed at both ends, so tickets finishing at the same instant see each
 other. Over the frame we report the median and 85th percentile cycle time
 (exact, linear, rounded up) and the throughput (frame size).
 
-Parallelism. A literal RANGE window over a series with no partition key runs
-in one task. Instead each ticket gets a home bucket ``floor(end / lookback)``
-and a copy in the next bucket; the window is partitioned by ``(series...,
-bucket)`` and only home rows are kept. A home row's frame lies in its own and
-the previous bucket, both present in its partition, so the answer is exact
-while a long history spreads over as many tasks as it has lookback periods.
-
-Hot series. One project may hold a third of all tickets, so one lookback
-period of it can be too large for one task. The busiest period of every
-series is counted first (a small aggregate); a series whose busiest period
-exceeds ``target_rows`` has its buckets cut ``k`` times shorter, each row
-copied into the ``k`` buckets after its home. A bucket then holds its own
-home rows plus the lookback before them, still every frame it needs, and the
-series' home rows spread over ``k`` times as many tasks.
-
-Two physical methods give the same result:
-
-* ``"window"`` (default): Spark's window operator with the exact
-  ``percentile`` aggregate, recomputed per row over its frame. Pure JVM;
-  cost is rows x frame size, which suits frames up to a few thousand rows.
-* ``"arrow"``: ``applyInPandas`` per ``(series..., bucket)`` using pandas'
-  time-based rolling quantile, O(rows log frame). For dense series where a
-  frame holds tens of thousands of tickets. Each group holds two lookback
-  periods of one series.
-
-``approx=True`` swaps in ``percentile_approx`` (rank error well within 1%).
+A lookback is cut into equal time blocks. The frame of a ticket then consists of
+three parts: tickets of its own block up to its end, whole blocks before that,
+and the last tickets of the block one lookback earlier. Whole blocks are needed
+only as counts for each cycle time, which are summed before they are shuffled.
+One task thus holds the tickets of two blocks and a short list of counts. It
+finds percentiles by running counts over the bits of the cycle times, which
+takes the same time for each ticket however many its frame holds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowmetrics.functions.stats import (
-    MEDIAN,
-    P85,
-    approx_percentiles,
-    exact_percentiles,
-    round_up,
-)
+from flowmetrics.functions.stats import MEDIAN, P85
 from flowmetrics.functions.weeks import MICROS_PER_DAY
-from flowmetrics.operators.joins import bounded_broadcast
-
-METHODS = ("window", "arrow")
 
-_END_US = "__end_us"
-_BUCKET = "__bucket"
-_HOME = "__home"
-_SPLIT = "__split"
+BLOCKS = 8  # time blocks of a lookback, or fewer where it can't be divided evenly
 
-# Most buckets one lookback period of one series is split into.
-MAX_SPLIT = 64
-# Home rows per window task before a series' periods are split.
-TARGET_ROWS = 1_000_000
 
+def values_at_ranks(
+    values: np.ndarray,
+    begin: np.ndarray,
+    end: np.ndarray,
+    rank: np.ndarray,
+    common: np.ndarray,
+    counts: np.ndarray,
+) -> np.ndarray:
+    """The value at place ``rank`` (from 0) in the order of each frame.
 
-def _bucketed(
-    finished: DataFrame, lookback_us: int, by: tuple[str, ...] = (), target_rows: int | None = None
-) -> DataFrame:
-    """Each row in its home bucket and, as copies, in the buckets whose frames reach it.
-
-    Buckets are ``ceil(lookback / k)`` long, so a row is copied into the ``k``
-    buckets after its home. ``k`` is 1 unless ``target_rows`` is set: then each
-    series gets the smallest ``k`` (up to ``MAX_SPLIT``) for which its busiest
-    lookback period, split ``k`` ways, stays within ``target_rows`` home rows
-    per task. The per-series counts are one small aggregate, broadcast after a
-    size check.
+    Frame ``i`` holds ``values[begin[i]:end[i]]`` and each of the ascending values
+    ``common`` as often as ``counts`` says. Values are whole numbers and are found
+    bit by bit: running counts tell how many of a frame have a 0 there.
     """
+    every = np.concatenate([values, common])
+    lowest = every.min()
+    rest, common = values - lowest, common - lowest
+    below = np.concatenate([[0], np.cumsum(counts)])
+    found = np.zeros_like(rank)
+    for bit in reversed(range(int(every.max() - lowest).bit_length())):
+        is_zero = (rest >> bit & 1) == 0
+        zeros = np.concatenate([[0], np.cumsum(is_zero)])
+        first, last = zeros[begin], zeros[end]
+        in_common = below[np.searchsorted(common, found + (1 << bit))] - below[np.searchsorted(common, found)]
+        smaller = last - first + in_common
+        one = rank >= smaller
+        found = found + (one.astype(np.int64) << bit)
+        rank = rank - np.where(one, smaller, 0)
+        begin = np.where(one, zeros[-1] + begin - first, first)
+        end = np.where(one, zeros[-1] + end - last, last)
+        rest = np.concatenate([rest[is_zero], rest[~is_zero]])
+    return found + lowest
+
+
+def _frame_metrics(lookback_us: int, approx: bool, names: list[str]):
+    """Metrics of the tickets of one block, from the rows that ``_blocks`` sends there."""
+
+    def run(table: pa.Table) -> pa.Table:
+        timed = table.filter(pc.is_valid(table["end_us"])).sort_by("end_us")
+        own = timed.filter(pc.is_valid(timed["ticket"]))
+        whole = table.filter(pc.is_null(table["end_us"]))
+        until = own["end_us"].to_numpy()
+
+        def span(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+            ends = rows["end_us"].to_numpy()
+            return np.searchsorted(ends, until - lookback_us, "left"), np.searchsorted(ends, until, "right")
+
+        begin, end = span(timed)
+        throughput = end - begin + int(whole["n"].to_numpy().sum())
+
+        known = timed.filter(pc.is_valid(timed["days"]))
+        whole = whole.filter(pc.is_valid(whole["days"])).sort_by("days")
+        counts = whole["n"].to_numpy()
+        begin, end = span(known)
+        size = end - begin + int(counts.sum())
+        some = size > 0
+        percentiles = []
+        for q in (MEDIAN, P85):
+            place = q * (size[some] - 1)
+            ranks = np.ceil(place).astype(np.int64)[None]
+            if not approx:
+                ranks = np.concatenate([ranks, np.floor(place).astype(np.int64)[None]])
+            result = np.zeros(len(size), np.int64)
+            if some.any():
+                days = known["days"].to_numpy()
+                at = [np.broadcast_to(x[some], ranks.shape) for x in (begin, end)]
+                found = values_at_ranks(days, *at, ranks, whole["days"].to_numpy(), counts)
+                between = found[-1] + (found[0] - found[-1]) * (place - np.floor(place))
+                result[some] = np.ceil(np.round(between, 6)).astype(np.int64)
+            percentiles.append(pa.array(result, pa.int64(), mask=~some))
+        columns = own["ticket"].combine_chunks().flatten()
+        return pa.Table.from_arrays([*columns, *percentiles, pa.array(throughput, pa.int64())], names)
+
+    return run
+
+
+def _blocks(finished: DataFrame, by: tuple[str, ...], lookback_us: int) -> DataFrame:
+    """What each time block needs: its tickets, those one lookback earlier, and counts in between."""
+    blocks = math.gcd(lookback_us, BLOCKS)
+    series = F.struct(F.lit(0), *by).alias("series")
+    ticket = F.struct(*finished.columns)
     end_us = F.unix_micros("timestamp_end")
-    rows = finished.withColumn(_END_US, end_us)
-    if target_rows is None:
-        split = rows.withColumn(_SPLIT, F.lit(1).cast("bigint"))
-    else:
-        period = F.floor(F.col(_END_US) / F.lit(lookback_us))
-        busiest = (
-            rows.groupBy(*by, period.alias("__period"))
-            .agg(F.count(F.lit(1)).alias("__n"))
-            .groupBy(*by)
-            .agg(F.max("__n").alias("__n"))
-        )
-        k = F.least(F.ceil(F.col("__n") / F.lit(int(target_rows))), F.lit(MAX_SPLIT))
-        splits = busiest.select(
-            *[F.col(c).alias(f"__s_{c}") for c in by],
-            F.greatest(k, F.lit(1)).cast("bigint").alias(_SPLIT),
-        )
-        if by:
-            on = [F.col(c).eqNullSafe(F.col(f"__s_{c}")) for c in by]
-            split = rows.join(bounded_broadcast(splits), on, "left").select(
-                *[F.col(c) for c in rows.columns],
-                F.coalesce(F.col(_SPLIT), F.lit(1)).cast("bigint").alias(_SPLIT),
-            )
-        else:
-            one = splits.first()
-            split = rows.withColumn(_SPLIT, F.lit(one[_SPLIT] if one else 1).cast("bigint"))
-    width = F.ceil(F.lit(lookback_us) / F.col(_SPLIT))
-    home = F.floor(F.col(_END_US) / width)
-    return split.withColumn(_HOME, home).withColumn(
-        _BUCKET, F.explode(F.sequence(F.col(_HOME), F.col(_HOME) + F.col(_SPLIT)))
-    )
-
-
-def _by_window(
-    bucketed: DataFrame, by: tuple[str, ...], lookback_us: int, approx: bool
-) -> DataFrame:
-    w = (
-        Window.partitionBy(*by, _BUCKET)
-        .orderBy(F.col(_END_US))
-        .rangeBetween(-lookback_us, 0)
-    )
-    pct = approx_percentiles("cycletime") if approx else exact_percentiles("cycletime")
-    return (
-        bucketed.withColumn("__pct", pct.over(w))
-        .withColumn("throughput", F.count(F.lit(1)).over(w))
-        .where(F.col(_BUCKET) == F.col(_HOME))
-        .withColumn("median_cycletime", round_up(F.col("__pct")[0]))
-        .withColumn("p85_cycletime", round_up(F.col("__pct")[1]))
+    block = F.floor(end_us / (lookback_us // blocks))
+    days = F.col("cycletime").cast("long").alias("days")
+
+    rows = finished.select(series, block.alias("block"), end_us.alias("end_us"), days, ticket.alias("ticket"))
+    twice = rows.withColumn("later", F.explode(F.array(F.lit(0), F.lit(blocks))))
+    timed = twice.select(
+        "series",
+        (F.col("block") + F.col("later")).alias("block"),
+        "end_us",
+        "days",
+        F.lit(1).cast("long").alias("n"),
+        F.when(F.col("later") == 0, F.col("ticket")).alias("ticket"),
     )
-
-
-def _by_arrow(
-    bucketed: DataFrame, by: tuple[str, ...], lookback_us: int, out_cols: list[str]
-) -> DataFrame:
-    import pandas as pd
-
-    base = bucketed.select(*out_cols, _END_US, _BUCKET, _HOME)
-    out_schema = T.StructType(
-        [f for f in base.schema.fields if f.name in out_cols]
-        + [
-            T.StructField("median_cycletime", T.LongType()),
-            T.StructField("p85_cycletime", T.LongType()),
-            T.StructField("throughput", T.LongType()),
-        ]
-    )
-    window = pd.Timedelta(microseconds=lookback_us)
-
-    def frame_metrics(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(_END_US, kind="mergesort").reset_index(drop=True)
-        idx = pd.to_datetime(pdf[_END_US], unit="us")
-        ct = pd.Series(pdf["cycletime"].astype("float64").to_numpy(), index=idx)
-        roll = ct.rolling(window, closed="both")
-        med = roll.quantile(MEDIAN, interpolation="linear").to_numpy()
-        p85 = roll.quantile(P85, interpolation="linear").to_numpy()
-        cnt = roll.count().to_numpy()
-        # pandas ends each frame at its own row; rows with equal end times must
-        # all see the whole tie group, whose last row carries the full frame.
-        pos = pd.Series(range(len(pdf)))
-        last_pos = pos.groupby(pdf[_END_US]).transform("max").to_numpy()
-        res = pdf[out_cols].copy()
-        res["median_cycletime"] = med[last_pos]
-        res["p85_cycletime"] = p85[last_pos]
-        res["throughput"] = cnt[last_pos].astype("int64")
-        home = (pdf[_BUCKET] == pdf[_HOME]).to_numpy()
-        res = res[home]
-        for c in ("median_cycletime", "p85_cycletime"):
-            res[c] = res[c].round(6).apply(lambda v: int(-(-v // 1)))
-        return res
-
-    return base.groupBy(*by, _BUCKET).applyInPandas(frame_metrics, out_schema)
+    if blocks == 1:
+        return timed
+    counted = rows.groupBy("series", "block", "days").agg(F.count("*").alias("n"))
+    later = F.explode(F.sequence(F.col("block") + 1, F.col("block") + blocks - 1)).alias("block")
+    between = counted.select("series", later, "days", "n").groupBy("series", "block", "days").agg(F.sum("n").alias("n"))
+    return timed.unionByName(between, allowMissingColumns=True)
 
 
 def rolling_metrics(
     cycle_times: DataFrame,
     by: tuple[str, ...] | list[str] = ("project_key",),
     lookback_days: float = 7,
-    method: str = "window",
     approx: bool = False,
-    target_rows: int | None = TARGET_ROWS,
 ) -> DataFrame:
     """Trailing-frame median, p85 and throughput per finished ticket.
 
     ``cycle_times`` has ``ticket_id, timestamp_start, timestamp_end,
     cycletime`` and the ``by`` columns; open tickets (null end) are skipped.
     ``by=()`` treats all tickets as one flow. Returns the input columns plus
-    ``median_cycletime, p85_cycletime, throughput`` (all bigint).
-    ``target_rows`` bounds the home rows per window task by splitting the
-    lookback periods of busy series (``None``: never split).
+    ``median_cycletime, p85_cycletime, throughput`` (all bigint). Tickets with a
+    null cycle time count towards throughput only.
+
+    With ``approx`` a percentile is the next value of the frame instead of a
+    point between two, which halves the search.
     """
-    if method not in METHODS:
-        raise ValueError(f"method must be one of {METHODS}, got {method!r}")
-    by = tuple(by)
     lookback_us = int(round(lookback_days * MICROS_PER_DAY))
-    out_cols = list(cycle_times.columns)
     finished = cycle_times.where(F.col("timestamp_end").isNotNull())
-    bucketed = _bucketed(finished, lookback_us, by, target_rows)
-    if method == "arrow" and not approx:
-        return _by_arrow(bucketed, by, lookback_us, out_cols)
-    result = _by_window(bucketed, by, lookback_us, approx)
-    return result.select(*out_cols, "median_cycletime", "p85_cycletime", "throughput")
+    metrics = ("median_cycletime", "p85_cycletime", "throughput")
+    schema = T.StructType([*finished.schema.fields, *(T.StructField(m, T.LongType()) for m in metrics)])
+    run = _frame_metrics(lookback_us, approx, schema.names)
+    return _blocks(finished, tuple(by), lookback_us).groupBy("series", "block").applyInArrow(run, schema)
 
 
 def rolling_throughput(
     cycle_times: DataFrame,
     by: tuple[str, ...] | list[str] = ("project_key",),
     lookback_days: float = 7,
-    target_rows: int | None = TARGET_ROWS,
 ) -> DataFrame:
-    """Tickets of the same series finished in the trailing frame of each ticket.
-
-    A count needs no percentile buffer, so this runs as a plain RANGE count
-    over the same bucketed partitions and stays inside whole-stage codegen
-    around the window.
-    """
-    by = tuple(by)
-    lookback_us = int(round(lookback_days * MICROS_PER_DAY))
-    finished = cycle_times.where(F.col("timestamp_end").isNotNull())
-    w = (
-        Window.partitionBy(*by, _BUCKET)
-        .orderBy(F.col(_END_US))
-        .rangeBetween(-lookback_us, 0)
-    )
-    return (
-        _bucketed(finished, lookback_us, by, target_rows)
-        .withColumn("throughput", F.count(F.lit(1)).over(w))
-        .where(F.col(_BUCKET) == F.col(_HOME))
-        .select(*by, "ticket_id", "timestamp_end", "throughput")
-    )
+    """Tickets of the same series finished in the trailing frame of each ticket."""
+    metrics = rolling_metrics(cycle_times, by, lookback_days, approx=True)
+    return metrics.select(*by, "ticket_id", "timestamp_end", "throughput")

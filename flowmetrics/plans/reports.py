@@ -102,13 +102,12 @@ def gated_reports(
     rejected: DataFrame,
     log_for_projects: DataFrame,
     lookback_days: float = 7,
-    method: str = "window",
     week_tz: str = "UTC",
 ) -> FlowReport:
     """Per-ticket and weekly reports of the projects that passed the gate."""
     kept = accepted_only(transitions, log_for_projects, rejected)
     ct = cycle_time(kept, boards)
-    tickets = rolling_metrics(ct, ("project_key",), lookback_days, method).select(
+    tickets = rolling_metrics(ct, ("project_key",), lookback_days).select(
         *TICKET_REPORT_COLUMNS
     )
     weekly = weekly_metrics(ct, ("project_key",), tz=week_tz).select(*WEEKLY_REPORT_COLUMNS)
@@ -131,7 +130,6 @@ def deliver_flow_report(
     log_for_projects: DataFrame,
     out_dir: str,
     lookback_days: float = 7,
-    method: str = "window",
     week_tz: str = "UTC",
 ) -> FlowReport:
     """Run a flow job in stages under ``out_dir`` and return the written tables.
@@ -151,7 +149,7 @@ def deliver_flow_report(
     kept = accepted_only(transitions, log_for_projects, gate)
     write_report(cycle_time(kept, boards), f"{out_dir}/lifecycles")
     ct = spark.read.parquet(f"{out_dir}/lifecycles")
-    tickets = rolling_metrics(ct, ("project_key",), lookback_days, method).select(
+    tickets = rolling_metrics(ct, ("project_key",), lookback_days).select(
         *TICKET_REPORT_COLUMNS
     )
     write_report(tickets, f"{out_dir}/tickets", ["timestamp_end", "ticket_id", "project_key"])
@@ -162,13 +160,13 @@ def deliver_flow_report(
     )
 
 
-def _run(transitions, boards, rejected, log_for_projects, lookback_days, method, week_tz, out_dir):
+def _run(transitions, boards, rejected, log_for_projects, lookback_days, week_tz, out_dir):
     if out_dir is None:
         return gated_reports(
-            transitions, boards, rejected, log_for_projects, lookback_days, method, week_tz
+            transitions, boards, rejected, log_for_projects, lookback_days, week_tz
         )
     return deliver_flow_report(
-        transitions, boards, rejected, log_for_projects, out_dir, lookback_days, method, week_tz
+        transitions, boards, rejected, log_for_projects, out_dir, lookback_days, week_tz
     )
 
 
@@ -176,7 +174,6 @@ def flow_metrics_report(
     log: DataFrame,
     boards: DataFrame,
     lookback_days: float = 7,
-    method: str = "window",
     out_dir: str | None = None,
 ) -> FlowReport:
     """The metrics job over a wide status log and board table.
@@ -188,14 +185,13 @@ def flow_metrics_report(
     """
     rejected = status_rejections(log, boards).unionByName(time_rejections(log))
     transitions = normalize_timestamps(log)
-    return _run(transitions, boards, rejected, log, lookback_days, method, "UTC", out_dir)
+    return _run(transitions, boards, rejected, log, lookback_days, "UTC", out_dir)
 
 
 def issue_flow_report(
     issues: DataFrame,
     boards: DataFrame,
     lookback_days: float = 7,
-    method: str = "window",
     out_dir: str | None = None,
 ) -> FlowReport:
     """The metrics job from saved issue pages: flatten, gate per project, report."""
@@ -203,7 +199,7 @@ def issue_flow_report(
 
     transitions = flatten_changelog(issues)
     rejected = status_rejections(transitions, boards)
-    return _run(transitions, boards, rejected, transitions, lookback_days, method, "UTC", out_dir)
+    return _run(transitions, boards, rejected, transitions, lookback_days, "UTC", out_dir)
 
 
 def project_of_ticket(ticket_id: str = "ticket_id"):
@@ -215,7 +211,6 @@ def changelog_flow_report(
     rows: DataFrame,
     boards: DataFrame,
     week_tz: str = "+02:00",
-    method: str = "window",
     out_dir: str | None = None,
 ) -> FlowReport:
     """Weekly metrics from a four-column changelog export, weeks on ``week_tz``.
@@ -227,4 +222,4 @@ def changelog_flow_report(
 
     transitions = changelog_export_load(rows).withColumn("project_key", project_of_ticket())
     rejected = status_rejections(transitions, boards)
-    return _run(transitions, boards, rejected, transitions, 7, method, week_tz, out_dir)
+    return _run(transitions, boards, rejected, transitions, 7, week_tz, out_dir)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -27,27 +27,25 @@ def _metrics(df, **kw):
     }
 
 
-@pytest.mark.parametrize("method", ["window", "arrow"])
-def test_four_tickets(spark, method):
+def test_four_tickets(spark):
     rows = [
         ("A", ts("2023-09-15 10:00"), 5),
         ("B", ts("2023-09-17 10:00"), 3),
         ("C", ts("2023-09-19 10:00"), 4),
         ("D", ts("2023-09-20 10:00"), 2),
     ]
-    got = _metrics(_frame(spark, rows), method=method)
+    got = _metrics(_frame(spark, rows))
     assert got == {"A": (5, 5, 1), "B": (4, 5, 2), "C": (4, 5, 3), "D": (4, 5, 4)}
 
 
-@pytest.mark.parametrize("method", ["window", "arrow"])
-def test_frame_closed_at_both_ends_and_ties(spark, method):
+def test_frame_closed_at_both_ends_and_ties(spark):
     rows = [
         ("W", ts("2024-03-01"), 1),
         ("X", ts("2024-03-08"), 3),
         ("Y", ts("2024-03-08"), 9),
         ("Z", ts("2024-03-08 00:00:00.000001"), 5),
     ]
-    got = _metrics(_frame(spark, rows), method=method)
+    got = _metrics(_frame(spark, rows))
     assert got == {"W": (1, 1, 1), "X": (3, 8, 3), "Y": (3, 8, 3), "Z": (5, 8, 3)}
 
 
@@ -101,38 +99,35 @@ def _brute_force(rows, lookback):
     ),
     st.sampled_from([7, 14, 2.5]),
 )
-def test_both_methods_equal_brute_force(spark, points, lookback_days):
+def test_metrics_equal_brute_force(spark, points, lookback_days):
     base = ts("2024-02-20")
     rows = [(f"T{i}", base + timedelta(minutes=m), c) for i, (m, c) in enumerate(points)]
     want = _brute_force(rows, timedelta(days=lookback_days))
     df = _frame(spark, rows)
     assert _metrics(df, lookback_days=lookback_days) == want
-    assert _metrics(df, lookback_days=lookback_days, method="arrow") == want
 
 
-def test_approx_is_close(spark):
-    rows = [(f"T{i}", ts("2024-01-01") + timedelta(hours=i), i % 17) for i in range(300)]
-    df = _frame(spark, rows)
-    exact = _metrics(df)
-    approx = _metrics(df, approx=True)
-    assert exact.keys() == approx.keys()
-    assert all(exact[k][2] == approx[k][2] for k in exact)
-    assert all(abs(exact[k][0] - approx[k][0]) <= 1 for k in exact)
-
-
-def test_unknown_method_rejected(spark):
-    with pytest.raises(ValueError):
-        rolling_metrics(_frame(spark, [("A", ts("2024-01-01"), 1)]), method="loop")
-
-
-@pytest.mark.parametrize("method", ["window", "arrow"])
-def test_split_hot_series_changes_nothing(spark, method):
-    rows = [(f"T{i}", ts("2024-01-01") + timedelta(minutes=97 * i), (i * 7) % 23) for i in range(400)]
-    cold = [("C1", ts("2024-01-03"), 4), ("C2", ts("2024-01-04"), 9)]
-    df = _frame(spark, rows, "HOT").unionByName(_frame(spark, cold, "COLD"))
-    whole = _metrics(df, method=method, target_rows=None)
-    split = _metrics(df, method=method, target_rows=10)
-    assert split == whole
-    assert _metrics(df, by=(), method=method, target_rows=7) == _metrics(df, by=(), method=method, target_rows=None)
-    counts = {r.ticket_id: r.throughput for r in rolling_throughput(df, target_rows=5).collect()}
-    assert counts == {k: v[2] for k, v in whole.items()}
+def test_approximate_percentiles_keep_their_rank_bounds(spark):
+    rows = [(f"T{i}", ts("2024-01-01") + timedelta(hours=i), i * i % 97) for i in range(300)]
+    approx = _metrics(_frame(spark, rows), approx=True)
+    assert len(approx) == len(rows)
+    for ticket, end, _ in rows:
+        frame = sorted(c for _, e, c in rows if end - timedelta(days=7) <= e <= end)
+        n = len(frame)
+        assert approx[ticket][2] == n
+        for q, value in zip((0.5, 0.85), approx[ticket], strict=False):
+            low = max(0, math.floor(q * (n - 1) - 0.01 * n))
+            high = min(n - 1, math.ceil(q * (n - 1) + 0.01 * n))
+            assert frame[low] <= value <= frame[high]
+
+
+def test_repeated_tickets_and_missing_cycle_times(spark):
+    rows = [("A", ts("2024-01-02"), 2), ("A", ts("2024-01-02"), 2), ("B", ts("2024-01-03"), None)]
+    got = sorted(tuple(r)[1:2] + tuple(r)[5:] for r in rolling_metrics(_frame(spark, rows)).collect())
+    assert got == [("A", 2, 2, 2), ("A", 2, 2, 2), ("B", 2, 2, 3)]
+    alone = _metrics(_frame(spark, [("C", ts("2024-01-02"), None)]))
+    assert alone == {"C": (None, None, 1)}
+
+
+def test_empty_table(spark):
+    assert _metrics(_frame(spark, [])) == {}
