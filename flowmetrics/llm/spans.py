@@ -56,6 +56,14 @@ def named(kind: str, spans: Column) -> Column:
 
 def replaced(text: Column, pattern: str, chosen: Callable[[Column], Column], mark: str) -> Column:
     """``text`` with ``mark`` in place of the matches of ``pattern`` that are ``chosen``."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    marks = F.concat(F.transform(matches, lambda m: F.when(chosen(m), F.lit(mark)).otherwise(m)), F.array(F.lit("")))
-    return F.when(F.size(matches) == 0, text).otherwise(F.array_join(F.zip_with(F.split(text, pattern, -1), marks, lambda g, m: F.concat(g, m)), ""))
+
+    # Each part is bound to a name, so that nested calls search every text once.
+    def joined(some: Column, matches: Column) -> Column:
+        marks = F.concat(F.transform(matches, lambda m: F.when(chosen(m), F.lit(mark)).otherwise(m)), F.array(F.lit("")))
+        pieces = F.zip_with(F.split(some, pattern, -1), marks, lambda g, m: F.concat(g, m))
+        return F.when(F.size(matches) == 0, some).otherwise(F.array_join(pieces, ""))
+
+    def searched(some: Column) -> Column:
+        return F.transform(F.array(F.regexp_extract_all(some, F.lit(pattern), F.lit(0))), lambda matches: joined(some, matches))[0]
+
+    return F.transform(F.array(text), searched)[0]
