@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -69,20 +70,30 @@ def bands(size: int) -> list[int]:
     return [own, own - 1] if own and 3 * size < 4 << own else [own]
 
 
-def signatures(own: np.ndarray, band: int) -> tuple[np.ndarray, bytes]:
-    """A set's signatures in a band, and the parities of all its cells."""
-    bits = 2 << max(band, FIRST_BAND - 1)
+def _cells(own: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """A set's shingles hashed for a band, the cell of each, and how many cells there are."""
+    count = 2 << max(band, FIRST_BAND - 1)
     hashes = _mixed(own + np.uint64(band))
-    cells = (hashes >> np.uint64(8)) % np.uint64(bits)
-    parity = np.packbits(np.bincount(cells.astype(np.int64), minlength=bits).astype(np.uint8) & 1)
+    return hashes, (hashes >> np.uint64(8)) & np.uint64(count - 1), count
+
+
+def parities(own: np.ndarray, band: int) -> bytes:
+    """One bit for each cell of a band: the parity of the number of a set's shingles in it."""
+    _, cells, count = _cells(own, band)
+    return np.packbits(np.bincount(cells.view(np.int64), minlength=count).astype(np.uint8) & 1).tobytes()
+
+
+def signatures(own: np.ndarray, band: int) -> np.ndarray:
+    """A set's signatures in a band."""
     needed = len(own) // 3 + 1
+    hashes, cells, _ = _cells(own, band)
     if band < FIRST_BAND:
-        return np.sort(hashes)[:needed], parity.tobytes()
+        return np.sort(hashes)[:needed]
     order = np.argsort(cells)
     cells = cells[order]
     begins = np.flatnonzero(np.r_[True, cells[1:] != cells[:-1]])
     content = np.add.reduceat(_mixed(hashes)[order], begins)
-    return _mixed(content + cells[begins])[:needed], parity.tobytes()
+    return _mixed(content + cells[begins])[:needed]
 
 
 def _profiles(docs: DataFrame) -> DataFrame:
@@ -95,7 +106,7 @@ def _profiles(docs: DataFrame) -> DataFrame:
                 for key, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
                     own = shingles(text)
                     name = xxh3_64_intdigest(own.tobytes()) - (1 << 63) if len(own) else None
-                    described = [{"band": b, "parity": signatures(own, b)[1]} for b in bands(len(own))] if len(own) else []
+                    described = [{"band": b, "parity": parities(own, b)} for b in bands(len(own))] if len(own) else []
                     rows.append((key, len(own), name, described))
                 kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.struct([("band", pa.int32()), ("parity", pa.binary())]))]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], ["key", "size", "set_id", "bands"])
@@ -116,7 +127,7 @@ def _signed(docs: DataFrame) -> DataFrame:
                     name = xxh3_128_digest(own.tobytes())
                     if len(own) and name not in met:
                         met.add(name)
-                        rows.extend((key, band, signatures(own, band)[0].view(np.int64)) for band in bands(len(own)))
+                        rows.extend((key, band, signatures(own, band).view(np.int64)) for band in bands(len(own)))
                 if rows:
                     kinds = [pa.int64(), pa.int32(), pa.list_(pa.int64())]
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], ["key", "band", "signatures"])
@@ -149,12 +160,13 @@ def _reach(n: int, close) -> Iterator[tuple[int, np.ndarray]]:
 
 def _alike(table: pa.Table) -> pa.Table:
     """Edges between sets with a common signature whose sizes and parities allow a link."""
-    width = table.column("width").to_numpy()
+    width, parity = table.column("width").to_numpy(), table.column("parity").combine_chunks()
     unit, name, size = (table.column(c).to_numpy() for c in ("unit", "key", "size"))
     found: list[tuple[np.ndarray, np.ndarray]] = []
     for w in np.unique(width):
         at = np.flatnonzero(width == w)
-        bits = np.frombuffer(b"".join(table.column("parity").take(pa.array(at)).to_pylist()), np.uint64).reshape(len(at), -1)
+        bits = pc.cast(parity.take(pa.array(at)), pa.binary(int(w)))
+        bits = np.frombuffer(bits.buffers()[1], np.uint64, len(at) * int(w) // 8, bits.offset * int(w)).reshape(len(at), -1)
         u, s, names = unit[at], size[at], name[at]
 
         def close(i, j, bits=bits, s=s):
