@@ -10,17 +10,53 @@ their rank among the pieces of their length.
 
 from __future__ import annotations
 
+import json
+import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowmetrics.llm.bpe import SharedEncoder, small_batches
+from flowmetrics.llm.bpe import PIECES, BytePairEncoder, SharedEncoder, byte_letters, small_batches
 from flowmetrics.llm.storage import saved
 
+# White space of this length overflows the stack of tiktoken's pattern search.
+LONG_SPACE = re.compile(r"(?<!\s)\s{100000}")
+
+
+class TokenIds:
+    """Token ids of whole texts, by tiktoken where it can encode them.
+
+    Texts that name a special token or hold very long white space are left to
+    ``exact``, which gives the same ids.
+    """
+
+    def __init__(self, definition: bytes, exact: BytePairEncoder):
+        spec, letters = json.loads(definition), byte_letters()
+        self.exact = exact
+        self.special = [t["content"] for t in spec["added_tokens"]]
+        ranks = {bytes(letters[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in self.special}
+        self.fast = tiktoken.Encoding("vocabulary", pat_str=PIECES.pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids as little-endian unsigned 32-bit integers; null and empty texts have none."""
+        if not text:
+            return b""
+        if any(t in text for t in self.special) or LONG_SPACE.search(text):
+            return self.exact.encode(text)
+        return np.array(self.fast.encode_ordinary(text), "<u4").tobytes()
+
+
+@lru_cache(maxsize=2)
+def _token_ids(definition: bytes, exact: BytePairEncoder) -> TokenIds:
+    return TokenIds(definition, exact)
+
 
 def token_pieces(
     docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 0, key: str = "doc_id", text: str = "text"
@@ -30,13 +66,14 @@ def token_pieces(
     Returns ``key``, ``start`` (tokens of the document before the piece),
     ``length``, ``ids`` (binary, little-endian unsigned 32-bit integers) and
     ``doc_tokens``. A null or empty text is one piece that holds ``end_id``
-    alone. Only the last piece of a document is shorter than ``capacity``.
+    alone. Only the last piece of a document is shorter than ``capacity``. The
+    vocabulary must number its tokens in the order of their merges.
     """
     shared = SharedEncoder(docs.sparkSession, tokenizer)
     closing = array("I", [end_id]).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared.get()
+        encoder = _token_ids(shared.definition.value, shared.get())
         for batch in batches:
             for part in small_batches(batch):
                 rows = []

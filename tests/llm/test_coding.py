@@ -49,6 +49,15 @@ def test_encoding_whole_rows(docs, vocabulary):
     assert bpe.encode(docs.limit(0), vocabulary).count() == 0
 
 
+def test_packed_ids_equal_those_of_the_tokenizer(vocabulary):
+    with open(vocabulary, "rb") as file:
+        definition = file.read()
+    coder = packing.TokenIds(definition, bpe.BytePairEncoder(definition))
+    reference = Tokenizer.from_file(vocabulary)
+    for text in [*(t for _, t in TEXTS), "\n" * 2_000_000 + "a"]:
+        assert np.frombuffer(coder.encode(text), "<u4").tolist() == reference.encode(text or "", add_special_tokens=False).ids
+
+
 def test_unigram_counts_are_those_of_the_best_split():
     tokens = {t.encode(): i for i, t in enumerate(["a", "b", "c", "ab", "bc", "abc", " ", " a", "cab"])}
 
