@@ -129,6 +129,23 @@ def test_secrets(spark):
     assert [(s.start, s.end) for s in got[904].access] == [(0, 20)] and [(s.start, s.end) for s in got[904].hex] == [(21, 45)]
 
 
+@pytest.mark.parametrize("learned", [0, 3000])
+def test_random_keys_are_found_in_every_alphabet(spark, learned):
+    rng = random.Random(5)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    alphabets = [lower + upper + digits, lower + upper + digits + "+/", upper + digits, lower + digits, digits + "ABCDEF"]
+    # Made-up keys and names; the texts also hold many hexadecimal tokens and ordinary words.
+    keys = [(i * 1000 + j, "".join(rng.choices(a, k=rng.randint(24, 40)))) for i, a in enumerate(alphabets) for j in range(200)]
+    words = ["customer", "order", "total", "report", "daily", "version", "Account", "index", "2024", "17"]
+    names = [(9000 + i, "_".join(rng.choices(words, k=5)) + "_name") for i in range(300)]
+    other = [(10000 + i, f"token = {rng.getrandbits(160):040x} {''.join(rng.choices(words[:6], k=4))}") for i in range(learned)]
+    rows = [(i, f"see {t} here") for i, t in keys + names] + other
+    got = {r.doc_id: r.random for r in secret_scan.secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i in range(len(alphabets)):
+        assert sum([s.text for s in got[n]] == [k] for n, k in keys if n // 1000 == i) >= 190
+    assert sum(len(got[n]) for n, _ in names) <= 3
+
+
 RULES = [urls.Rule("bad.test", "/", allow=False), urls.Rule("good.bad.test", "/ok/", allow=True)]
 
 
