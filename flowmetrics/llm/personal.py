@@ -2,10 +2,11 @@
 
 Mail addresses, IP addresses, card and phone numbers are found by their format.
 They are the seeds of a bootstrap: the words in front of them and the shapes of
-their tokens make patterns. Patterns and the values they occur with form a graph
-in which trust spreads: a pattern is worth as much as its values, a value as its
-best pattern. Values that a trusted pattern brings up are reported too, such as
-a card number that runs on from a phone number and so has no known format.
+their tokens make patterns. A pattern is worth the share of its occurrences that
+are known. Trusted patterns make further occurrences known, which count for other
+patterns where the same long value occurs. Tokens that a trusted pattern brings up
+are reported too, such as a card number that runs on from a phone number and so
+has no known format.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 ROUNDS = 3
 TRUSTED = 0.9
 SUPPORT = 5  # different known values that a pattern needs
+TELLING = 9  # characters from which on two equal values are hardly equal by chance
 
 
 def _digits(match: Column) -> Column:
@@ -61,27 +63,39 @@ def _last_word(gap: Column) -> Column:
     return F.lower(F.right(F.substring_index(F.rtrim(gap), " ", -1), F.lit(32)))
 
 
+def _gap(gap: Column, place: Column) -> Column:
+    """How long the text before a token is, its last word, and whether only space parts the token from the one before."""
+    return F.struct(F.length(gap).alias("length"), F.struct(_last_word(gap).alias("word"), ((place > 0) & ~gap.rlike(r"\S")).alias("behind")).alias("context"))
+
+
 def _shape(value: Column) -> Column:
     return F.left(F.regexp_replace(F.regexp_replace(value, "[0-9]", "9"), r"\p{L}+", "a"), F.lit(64))
 
 
 def _trusted(tokens: DataFrame) -> DataFrame:
     """Patterns worth trusting, from tokens with their patterns and whether they are known."""
+    # A group of digits in a longer number says nothing about such numbers elsewhere, only about those behind a number.
+    shown = F.when(F.col("group"), F.filter("patterns", lambda p: p["behind"])).otherwise(F.col("patterns"))
     edges = saved(
-        tokens.select(F.explode("patterns").alias("pattern"), F.xxhash64("text").alias("value"), "known")
-        .groupBy("pattern", "value").agg(F.max("known").alias("known")),
+        tokens.select(F.explode(shown).alias("p"), F.xxhash64("text").alias("value"), (F.length("text") >= TELLING).alias("telling"), F.col("known").cast("int").alias("known"))
+        .groupBy(F.col("p.name").alias("pattern"), F.col("p.anywhere").alias("anywhere"), "value", "telling")
+        .agg(F.count("*").alias("times"), F.sum("known").alias("known")),
         "pattern-values",
     )
-    values = edges.groupBy("value").agg(F.max("known").cast("double").alias("trust"))
+    believed = edges.withColumn("believed", F.col("known"))
     for _ in range(ROUNDS):
-        scored = edges.join(values, "value")
-        patterns = scored.groupBy("pattern").agg(
-            (F.sum("trust") / F.count("*")).alias("worth"), F.sum(F.col("known").cast("int")).alias("support")
-        ).where(F.col("support") >= SUPPORT)
-        patterns = saved(patterns, "patterns")
-        raised = edges.join(patterns, "pattern").groupBy("value").agg(F.max("worth").alias("raised"))
-        values = saved(values.join(raised, "value", "left").select("value", F.greatest("trust", F.coalesce("raised", F.lit(0.0))).alias("trust")), "values")
-    return patterns.where(F.col("worth") >= TRUSTED).select("pattern")
+        spread = believed.where("telling and not anywhere")
+        values = spread.groupBy("value").agg(F.sum("times").alias("all_times"), F.sum("believed").alias("all_believed"))
+        # A value counts by its occurrences in other patterns.
+        elsewhere = (F.col("all_believed") - F.col("believed")) / F.nullif(F.col("all_times") - F.col("times"), F.lit(0))
+        trust = F.when(F.col("telling") & ~F.col("anywhere"), elsewhere)
+        scored = believed.join(values, "value", "left").withColumn("trust", F.coalesce(trust, F.lit(0.0)))
+        worth = F.sum(F.col("known") + (F.col("times") - F.col("known")) * F.col("trust")) / F.sum("times")
+        patterns = scored.groupBy("pattern").agg(worth.alias("worth"), F.count_if(F.col("known") > 0).alias("support"))
+        trusted = saved(patterns.where((F.col("support") >= SUPPORT) & (F.col("worth") >= TRUSTED)).select("pattern"), "patterns")
+        found_ones = edges.join(trusted.withColumn("trusted", F.lit(True)), "pattern", "left")
+        believed = found_ones.withColumn("believed", F.when(F.col("trusted"), F.col("times")).otherwise(F.col("known"))).drop("trusted")
+    return trusted
 
 
 def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -100,7 +114,7 @@ def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     searched = {k: F.when(content.contains(sign), content).otherwise("") for k, sign in needed.items()}
     tokens = F.struct(
         F.regexp_extract_all(content, F.lit(TOKEN), F.lit(0)).alias("texts"),
-        F.transform(F.split(content, TOKEN, -1), lambda g: F.struct(F.length(g).alias("length"), _last_word(g).alias("context"))).alias("gaps"),
+        F.transform(F.split(content, TOKEN, -1), _gap).alias("gaps"),
     )
     matches = docs.select(docs[key].alias("key"), *[found(searched[k], p).alias(k) for k, p in KINDS.items()], tokens.alias("token"))
     token = F.struct(F.col("token.texts").alias("texts"), F.col("token.gaps.length").alias("gaps"))
@@ -113,12 +127,17 @@ def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     value = F.regexp_replace("t.tokens.text", r"[^\p{L}0-9)]++$", "")
     tokens = tokens.select("key", "spans", F.col("t.tokens.start").alias("start"), value.alias("text"), F.col("t.contexts").alias("context"))
     tokens = tokens.where("text is not null").withColumn("end", F.col("start") + F.length("text"))
-    tokens = tokens.withColumn("known", F.exists("spans", lambda s: (s["start"] < F.col("end")) & (F.col("start") < s["end"]))).drop("spans")
-    shape = _shape(F.col("text"))
-    tokens = saved(tokens.withColumn("patterns", F.array(F.concat_ws(" ", _shape(F.col("context")), shape), F.concat_ws(" ", F.lit("*"), shape))), "tokens")
+    touching = F.filter("spans", lambda s: (s["start"] < F.col("end")) & (F.col("start") < s["end"]))
+    part = F.exists("spans", lambda s: (s["start"] < F.col("start")) | (F.col("end") < s["end"]))
+    tokens = tokens.withColumn("spans", touching).withColumn("known", F.size("spans") > 0)
+    tokens = tokens.withColumn("group", part & F.col("text").rlike(r"^[^\p{L}0-9+(]*+[0-9]++$")).drop("spans")
+    shape, behind = _shape(F.col("text")), F.col("context.behind")
+    before = F.concat(F.when(behind, F.lit("9")).otherwise(_shape(F.col("context.word"))), F.when(behind, F.lit("  ")).otherwise(F.lit(" ")), shape)
+    patterns = [(before, behind, False), (shape, F.lit(False), True)]
+    tokens = saved(tokens.withColumn("patterns", F.array(*[F.struct(n.alias("name"), b.alias("behind"), F.lit(a).alias("anywhere")) for n, b, a in patterns])), "tokens")
 
     trusted = _trusted(tokens)
-    unseen = tokens.where("not known").select("key", "start", "end", "text", F.explode("patterns").alias("pattern"))
+    unseen = tokens.where("not known").select("key", "start", "end", "text", F.explode("patterns.name").alias("pattern"))
     other = unseen.join(trusted, "pattern").groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end", "text"))).alias("other"))
     every = spans.select("key", *KINDS).join(other, "key", "left")
     empty = F.array().cast("array<struct<start:int,end:int,text:string>>")

@@ -110,6 +110,19 @@ def test_trusted_patterns_find_more_numbers(spark):
     assert [(s.start, s.end) for s in got[9999]] == [(5, 21)]
 
 
+@pytest.mark.parametrize("cards", [60, 1500])
+def test_years_stay_clean_beside_cards_in_groups(spark, cards):
+    rng = random.Random(6)
+    rows = [(i, f"in {1900 + i} it rained") for i in range(131)]
+    while len(rows) < 131 + cards:  # made-up card numbers
+        number = str(rng.randrange(4 * 10**15, 5 * 10**15))
+        if personal_checksum(number):
+            rows.append((len(rows), "card " + " ".join(number[i : i + 4] for i in range(0, 16, 4)) + " end"))
+    got = personal.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert not [r for r in got if r.other]
+    assert sum(len(r.card) for r in got) == cards
+
+
 def personal_checksum(number):
     digits = [int(c) for c in reversed(number)]
     return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
