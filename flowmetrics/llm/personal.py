@@ -149,11 +149,13 @@ def redacted(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
 
     All other columns and all rows are kept; null texts stay null.
     """
-    others = personal_data(docs, key, text).where(F.size("other") > 0)
-    others = others.select(F.col(key).alias("_key"), F.array_distinct(F.transform("other", lambda s: s["text"])).alias("_other"))
-    content = docs[text]
-    for kind, pattern in KINDS.items():
-        content = replaced(content, pattern, _checks(kind), f"<{kind.upper()}>")
-    joined = docs.withColumn(text, content).join(others, F.col(key) == F.col("_key"), "left")
-    hidden = F.aggregate("_other", F.col(text), lambda content, value: F.replace(content, value, F.lit("<ID>")))
-    return joined.withColumn(text, F.when(F.col("_other").isNull(), F.col(text)).otherwise(hidden)).select(*docs.columns)
+    spans = personal_data(docs, key, text)
+    names = {**{kind: f"<{kind.upper()}>" for kind in KINDS}, "other": "<ID>"}
+    marks = [F.transform(kind, _marked(name)) for kind, name in names.items()]
+    spans = spans.select(F.col(key).alias("_key"), F.array_sort(F.concat(*marks)).alias("_marks")).where(F.size("_marks") > 0)
+    joined = docs.join(spans, F.col(key) == F.col("_key"), "left")
+    return joined.withColumn(text, F.when(F.col("_marks").isNull(), F.col(text)).otherwise(replaced(F.col(text), F.col("_marks")))).select(*docs.columns)
+
+
+def _marked(name: str) -> Callable[[Column], Column]:
+    return lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(name).alias("mark"))

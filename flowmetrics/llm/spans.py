@@ -13,20 +13,30 @@ from pyspark.sql import functions as F
 
 # A text has under 2**31 bytes, and a match and the gap before it take over 4.
 DOUBLINGS = 29
+BLOCK = 256
 
 
 def running_sum(numbers: Column) -> Column:
     """The sums of an array's beginnings, in a number of steps that is the logarithm of its size."""
+    return _running(numbers, lambda x, before: x + F.coalesce(before, F.lit(0)))
+
+
+def running_max(numbers: Column) -> Column:
+    """The largest numbers of an array's beginnings, in as many steps."""
+    return _running(numbers, F.greatest)
+
+
+def _running(numbers: Column, joined: Callable[[Column, Column], Column]) -> Column:
     for power in range(DOUBLINGS):
-        numbers = F.transform(F.array(numbers), _doubling(1 << power))[0]
+        numbers = F.transform(F.array(numbers), _doubling(1 << power, joined))[0]
     return numbers
 
 
-def _doubling(step: int) -> Callable[[Column], Column]:
-    """Adds to each entry the one ``step`` places before it, if the array is that long."""
+def _doubling(step: int, joined: Callable[[Column, Column], Column]) -> Callable[[Column], Column]:
+    """Joins to each entry the one ``step`` places before it, if the array is that long."""
 
     def added(some: Column) -> Column:
-        return F.transform(some, lambda x, i: x + F.coalesce(F.get(some, i - step), F.lit(0)))
+        return F.transform(some, lambda x, i: joined(x, F.get(some, i - step)))
 
     return lambda some: F.when(F.size(some) > step, added(some)).otherwise(some)
 
@@ -54,16 +64,33 @@ def named(kind: str, spans: Column) -> Column:
     return F.transform(spans, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
 
 
-def replaced(text: Column, pattern: str, chosen: Callable[[Column], Column], mark: str) -> Column:
-    """``text`` with ``mark`` in place of the matches of ``pattern`` that are ``chosen``."""
+def _cut(blocks: Column, start: Column, end: Column) -> Column:
+    """A part of a text given in blocks of ``BLOCK`` characters, without reading the text before it."""
+    first = F.floor(start / BLOCK).cast("int")
+    count = F.floor(end / BLOCK).cast("int") - first + 1
+    return F.substring(F.array_join(F.slice(blocks, first + 1, count), ""), start % BLOCK + 1, end - start)
+
+
+def replaced(text: Column, marks: Column) -> Column:
+    """``text`` with spans replaced.
+
+    Args:
+        marks: an array of ``start``, ``end`` and ``mark``, sorted. Spans that
+            overlap are replaced together by the mark of the first.
+    """
+
+    # Each part is bound to a name, so that nested calls compute it once.
+    def joined(bound: Column) -> Column:
+        blocks, spans, ends = bound["blocks"], bound["spans"], bound["ends"]
 
-    # Each part is bound to a name, so that nested calls search every text once.
-    def joined(some: Column, matches: Column) -> Column:
-        marks = F.concat(F.transform(matches, lambda m: F.when(chosen(m), F.lit(mark)).otherwise(m)), F.array(F.lit("")))
-        pieces = F.zip_with(F.split(some, pattern, -1), marks, lambda g, m: F.concat(g, m))
-        return F.when(F.size(matches) == 0, some).otherwise(F.array_join(pieces, ""))
+        def piece(span: Column, i: Column) -> Column:
+            before = F.coalesce(F.get(ends, i - 1), F.lit(0))
+            return F.when(span["start"] >= before, F.concat(_cut(blocks, before, span["start"]), span["mark"])).otherwise("")
 
-    def searched(some: Column) -> Column:
-        return F.transform(F.array(F.regexp_extract_all(some, F.lit(pattern), F.lit(0))), lambda matches: joined(some, matches))[0]
+        last = F.coalesce(F.get(ends, F.size(ends) - 1), F.lit(0))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), _cut(blocks, last, bound["length"]))
 
-    return F.transform(F.array(text), searched)[0]
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    ends = running_max(F.transform(marks, lambda s: s["end"]))
+    bound = F.struct(blocks.alias("blocks"), marks.alias("spans"), ends.alias("ends"), F.length(text).alias("length"))
+    return F.transform(F.array(bound), joined)[0]

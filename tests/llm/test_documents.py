@@ -123,6 +123,18 @@ def test_years_stay_clean_beside_cards_in_groups(spark, cards):
     assert sum(len(r.card) for r in got) == cards
 
 
+def test_only_the_found_places_are_hidden(spark, monkeypatch):
+    # Made-up numbers; the first is part of the two others.
+    text = "\U0001f642 1234 and 512345 and 12345678 " + "x " * 300 + "1234"
+    found = [(1, [], [(2, 6), (22, 30)]), (2, [(0, 8)], [(4, 12), (630, 635)]), (3, [], [])]
+    spans = "array<struct<start:int,end:int,text:string>>"
+    rows = [(i, [], [], [(*s, "") for s in card], [], [(*s, text[slice(*s)]) for s in other]) for i, card, other in found]
+    frame = spark.createDataFrame(rows, f"doc_id long, email {spans}, ip {spans}, card {spans}, phone {spans}, other {spans}")
+    monkeypatch.setattr(personal, "personal_data", lambda *_: frame)
+    got = {r.doc_id: r.text for r in personal.redacted(spark.createDataFrame([(i, text) for i in (1, 2, 3)], "doc_id long, text string")).collect()}
+    assert got == {1: text[:2] + "<ID>" + text[6:22] + "<ID>" + text[30:], 2: "<CARD>" + text[12:630] + "<ID>" + text[635:], 3: text}
+
+
 def personal_checksum(number):
     digits = [int(c) for c in reversed(number)]
     return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
