@@ -58,6 +58,34 @@ def page_address(url: Column) -> Column:
     return F.when(host != "", F.concat(host, F.regexp_replace(path_of(url), "/+$", ""), F.regexp_replace(query, r"[?&]+$", "")))
 
 
+def _without_dots(url: Column) -> Column:
+    """An address whose path has no ``.`` and ``..`` left."""
+    origin = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    parts = F.split(F.regexp_replace(path_of(url), r"/\.{1,2}$", "$0/"), "/")
+
+    def walked(kept: Column, part: Column) -> Column:
+        up = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+        return F.when(part == "..", up).when(part == ".", kept).otherwise(F.concat(kept, F.array(part)))
+
+    path = F.aggregate(F.slice(parts, 2, F.size(parts)), F.array(F.lit("")), walked)
+    return F.when(path_of(url).rlike(r"/\.{1,2}(?:/|$)"), F.concat(origin, F.array_join(path, "/"), F.regexp_extract(url, r"(?s)^[^?#]*(.*)$", 1))).otherwise(url)
+
+
+def resolved(target: Column, page: Column) -> Column:
+    """The full address of a link's target on ``page``, which may leave out what both have in common."""
+    origin = F.regexp_extract(page, r"(?s)^.*?://[^/?#]*", 0)
+    folder = F.concat(origin, F.coalesce(F.nullif(F.regexp_extract(path_of(page), r"(?s)^.*/", 0), F.lit("")), F.lit("/")))
+    full = (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(page, r"(?s)^(.*?:)//", 1), target))
+        .when(target.startswith("/"), F.concat(origin, target))
+        .when(target.startswith("?"), F.concat(origin, path_of(page), target))
+        .when(target.startswith("#"), F.concat(F.regexp_extract(page, r"(?s)^[^#]*", 0), target))
+        .otherwise(F.concat(folder, target))
+    )
+    return _without_dots(full)
+
+
 def _fitting(host: Column, path: Column, rules: list[Rule]) -> Column:
     """The number of the longest rule that fits, or null."""
     order = sorted(range(len(rules)), key=lambda i: (-len(rules[i].name), rules[i].allow is False, rules[i].name))
@@ -70,10 +98,9 @@ def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     marked = pages.where(F.col(url).contains("://") & (F.col(html).rlike(CANONICAL) | F.col(html).rlike(REFRESH)))
     link = F.regexp_extract(F.regexp_extract(html, CANONICAL, 0), r"""(?i)\bhref=["']?([^"'\s>]+)""", 1)
     moved = F.regexp_extract(F.regexp_extract(html, REFRESH, 0), r"""(?i)\burl=["']?([^"'\s>]+)""", 1)
-    origin = F.regexp_extract(url, r"^.*?://[^/?#]*", 0)
-    target = F.explode(F.array(link, moved)).alias("to")
-    named = marked.select(F.col(url).alias("from_url"), origin.alias("origin"), target).where("to <> ''")
-    return named.select("from_url", F.when(F.col("to").startswith("/"), F.concat("origin", "to")).otherwise(F.col("to")).alias("to_url"))
+    target = F.explode(F.array(link, moved)).alias("to_url")
+    named = marked.select(F.col(url).alias("from_url"), target).where("to_url <> ''")
+    return named.select("from_url", resolved(F.col("to_url"), F.col("from_url")).alias("to_url"))
 
 
 def url_verdicts(pages: DataFrame, rules: list[Rule], redirects: DataFrame | None = None, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -81,7 +108,8 @@ def url_verdicts(pages: DataFrame, rules: list[Rule], redirects: DataFrame | Non
 
     Args:
         pages: ``key``, ``url`` and ``html``, which may name other addresses.
-        redirects: further pairs of addresses of one page, ``from_url`` and ``to_url``.
+        redirects: further pairs of addresses of one page, ``from_url`` and ``to_url``,
+            which may be relative.
 
     Returns ``key``, ``host``, ``path``, ``rule`` (the text of the address's own
     rule, else null) and ``verdict``, ``allow`` or ``block``. Addresses without
@@ -90,8 +118,9 @@ def url_verdicts(pages: DataFrame, rules: list[Rule], redirects: DataFrame | Non
     """
     links = page_links(pages, url, html)
     if redirects is not None:
-        links = links.union(redirects.select("from_url", "to_url"))
-    ends = saved(links.where("from_url is not null and to_url is not null"), "page-links")
+        links = links.union(redirects.select("from_url", resolved(F.col("to_url"), F.col("from_url")).alias("to_url")))
+    # Addresses without a host belong to no page, so they connect none.
+    ends = saved(links.where(page_address(F.col("from_url")).isNotNull() & page_address(F.col("to_url")).isNotNull()), "page-links")
     node = F.xxhash64(page_address(F.col("url")))
 
     judged = pages.select(pages[key].alias("key"), pages[url].alias("url"), host_of(pages[url]).alias("host"), path_of(pages[url]).alias("path"))

@@ -187,3 +187,21 @@ def test_block_decisions_reach_aliases(spark, given):
         1: ("bad.test/", "block"), 2: (None, "block"), 3: (None, "block"), 4: ("good.bad.test/ok/", "allow"),
         5: (None, "allow"), 6: (None, "allow"), 7: (None, "allow"),
     }
+
+
+def test_relative_links_stay_on_their_site(spark):
+    def link(target):
+        return f'<link rel="canonical" href="{target}">'
+
+    pages = [
+        (1, "https://bad.test/a/x", link("index.html")), (2, "https://one.test/a/x", link("index.html")), (3, "https://two.test/", link("?p=2")),
+        (4, "https://three.test/b", link("#top")), (5, "https://four.test/b", link("mailto:me")), (6, "https://five.test/c", link("//bad.test/q")),
+    ]
+    got = urls.url_verdicts(spark.createDataFrame(pages, "page_id long, url string, html string"), RULES).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == {1, 6}
+    cases = {
+        "d.html": "http://h.test/a/b/d.html", "../d?x=../y": "http://h.test/a/d?x=../y", "./": "http://h.test/a/b/", "../../../d": "http://h.test/d",
+        "?p=2": "http://h.test/a/b/c?p=2", "#top": "http://h.test/a/b/c?q=1#top", "/d": "http://h.test/d", "//i.test/d": "http://i.test/d", "https://i.test": "https://i.test",
+    }
+    targets = spark.createDataFrame([(t, "http://h.test/a/b/c?q=1#z") for t in cases], "target string, page string")
+    assert {r.target: r.full for r in targets.select("target", urls.resolved(targets.target, targets.page).alias("full")).collect()} == cases
