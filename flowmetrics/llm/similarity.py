@@ -1,4 +1,4 @@
-"""Groups of similar documents: a Jaccard join of word shingles with PartEnum signatures.
+"""Groups of similar documents: a Jaccard join of word shingles by prefix filtering.
 
 Two documents are linked when their sets of five-word shingles have a Jaccard
 similarity of at least 0.75, that is, when the sets differ in at most a seventh
