@@ -7,14 +7,28 @@ vocabulary in the folder that the environment variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmetrics.llm import bpe, near_vectors, neighbours, packing, personal, secret_scan, similarity, token_counts, urls
+from flowmetrics.llm import (
+    bpe,
+    centroids,
+    near_vectors,
+    neighbours,
+    packing,
+    personal,
+    secret_scan,
+    sharding,
+    similarity,
+    token_counts,
+    urls,
+    whitening,
+)
 from flowmetrics.llm import toxicity as tox
-from flowmetrics.llm.storage import read_table
+from flowmetrics.llm.storage import read_table, saved
 
 
 def byte_bpe_path() -> str:
@@ -133,3 +147,55 @@ URL_RULES = [
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, and by which rule."""
     return urls.url_verdicts(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in 16 shards that hold all sources in proportion."""
+    text = F.coalesce("text", F.lit(""))
+    sizes = read_table(spark, data_dir, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    placed = sharding.interleaved(sizes, 16)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's place along the 8 main directions in which the vectors differ, scaled to variance 1."""
+    rows = saved(whitening.whole_numbers(read_table(spark, data_dir, "embeddings")), "whole-numbers")
+    whitener = whitening.fit(rows)
+    white = saved(whitening.whiten(rows, whitener), "whitened")
+    error = whitening.identity_error(white, len(whitener.explained))
+    explained = F.array(*map(F.lit, whitener.explained)).cast("array<double>")
+    each = white.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return each.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitener.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster of 16, its squared distance to the centroid, and what these distances add up to."""
+    assigned, found = centroids.cluster(read_table(spark, data_dir, "embeddings"))
+    assigned = saved(assigned, "clusters")
+    inertia = {r["cluster"]: r["inertia"] for r in assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.tolist()]
+
+    def of_cluster(values: list, kind: str):
+        return F.get(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), F.col("cluster"))
+
+    return assigned.select(
+        "vec_id",
+        "cluster",
+        "distance",
+        of_cluster([inertia.get(i, 0) for i in range(len(found))], "bigint").alias("cluster_inertia"),
+        F.lit(sum(inertia.values())).cast("long").alias("inertia"),
+        of_cluster(digests, "string").alias("centroid_sha256"),
+        "compared",
+    )
