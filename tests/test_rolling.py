@@ -131,3 +131,25 @@ def test_repeated_tickets_and_missing_cycle_times(spark):
 
 def test_empty_table(spark):
     assert _metrics(_frame(spark, [])) == {}
+
+
+def test_blocks_over_many_batches(spark):
+    """Instants and blocks that go on in the next Arrow batch, several series, a null one among them."""
+    start = ts("2024-01-01")
+    rows = [
+        (None if i % 3 == 0 else f"P{i % 3}", f"T{i}", start, start + timedelta(hours=i * i % 900 // 5), None if i % 11 == 0 else i * 7 % 40 - 3)
+        for i in range(400)
+    ]
+    table = spark.createDataFrame(rows, SCHEMA)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = {r.ticket_id: (r.median_cycletime, r.p85_cycletime, r.throughput) for r in rolling_metrics(table).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for series in (None, "P1", "P2"):
+        ends = [(t, e, c) for p, t, _, e, c in rows if p == series]
+        known = [r for r in ends if r[2] is not None]
+        percentiles = _brute_force(known, timedelta(days=7))
+        for t, e, c in ends:
+            assert got[t][2] == sum(e - timedelta(days=7) <= other <= e for _, other, _ in ends)
+            assert c is None or got[t][:2] == percentiles[t][:2]
