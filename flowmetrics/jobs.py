@@ -500,8 +500,8 @@ def ticket_report(spark: SparkSession, data_dir: str) -> DataFrame:
         *reports.TICKET_REPORT_COLUMNS
     )
     path = output_dir(spark, "ticket-report")
-    write_report(tickets, path, ["timestamp_end", "ticket_id", "project_key"], fmt="csv")
-    return read_report(spark, path, tickets, fmt="csv")
+    write_report(tickets, path, ["timestamp_end", "ticket_id", "project_key"])
+    return read_report(spark, path, tickets)
 
 
 def weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -510,5 +510,5 @@ def weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
         *reports.WEEKLY_REPORT_COLUMNS
     )
     path = output_dir(spark, "weekly-report")
-    write_report(weekly, path, ["project_key", "startdate"], fmt="csv")
-    return read_report(spark, path, weekly, fmt="csv")
+    write_report(weekly, path, ["project_key", "startdate"])
+    return read_report(spark, path, weekly)

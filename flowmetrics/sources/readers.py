@@ -65,10 +65,14 @@ ISSUE_PAGE_SCHEMA = T.StructType(
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
-    """Scan ``path`` as ``fmt``; CSV is read with a header and every column as text."""
+    """Scan ``path`` as ``fmt``; CSV is read with a header and every column as text.
+
+    Quotes within quoted CSV texts are doubled, as spreadsheets write them. Texts
+    with line breaks need the option ``multiLine=True``, which reads a file in one task.
+    """
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).option("inferSchema", False)
+        reader = reader.option("header", True).option("inferSchema", False).option("escape", '"')
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load(path)
@@ -117,9 +121,9 @@ def changelog_export_rejects(rows: DataFrame) -> DataFrame:
 def read_issue_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Scan saved issue pages with the nested issue schema.
 
-    JSON pages (one issue per line, or multi-line files) are read with the
-    declared schema, so no inference pass runs over the data; Parquet pages
-    carry their own schema.
+    JSON files hold one issue a line and are read with the declared schema, so no
+    inference pass runs over the data; Parquet files carry their own schema. For
+    answers of searches with many issues in one document see ``search_pages``.
     """
     if fmt == "json":
         return spark.read.schema(ISSUE_PAGE_SCHEMA).json(path)

@@ -2,10 +2,10 @@
 
 Reports are written with a global sort (a range-partitioned shuffle, then a
 sort within each partition), so part files are in key order and each holds a
-bounded slice. CSV output carries a header and a microsecond timestamp format
-with an explicit offset and keeps leading and trailing spaces (a status
-``Done `` stays distinct from ``Done``), so that a transition file written here is read back
-by ``read_transitions`` and parses to the same instants.
+bounded slice. Parquet keeps every value as it is. CSV output carries a header, a
+microsecond timestamp format with an explicit offset and, where needed, quotes as
+in spreadsheets: quotes within a text are doubled. ``read_report`` reads it back
+with line breaks, backslashes, spaces and empty texts intact.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 # Timestamp text written to CSV: ISO 8601 with microseconds and UTC offset.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# A null is written as nothing and an empty text as two quotes. They are told apart
+# as long as the reader takes another text than the empty one for null.
+NO_TEXT = "\0"
 
 
 def write_report(
@@ -32,6 +35,7 @@ def write_report(
         writer = (
             writer.option("header", True)
             .option("sep", sep)
+            .option("escape", '"')
             .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
@@ -39,11 +43,15 @@ def write_report(
     writer.save(path)
 
 
-def read_report(spark: SparkSession, path: str, like: DataFrame, fmt: str = "parquet"):
+def read_report(spark: SparkSession, path: str, like: DataFrame, fmt: str = "parquet", sep: str = ","):
     """Read a report written by ``write_report`` back with ``like``'s schema."""
     if fmt == "csv":
         back = (
             spark.read.option("header", True)
+            .option("sep", sep)
+            .option("escape", '"')
+            .option("multiLine", True)
+            .option("nullValue", NO_TEXT)
             .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
             .schema(like.schema)
             .csv(path)

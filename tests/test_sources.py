@@ -10,8 +10,8 @@ import pytest
 
 from flowmetrics.operators.scope import issue_scope, saved_filter
 from flowmetrics.operators.transitions import normalize_timestamps
-from flowmetrics.sources import readers
-from flowmetrics.sources.sinks import write_report
+from flowmetrics.sources import readers, search_pages
+from flowmetrics.sources.sinks import read_report, write_report
 from flow_tables import ts
 
 ISSUE_SCHEMA = (
@@ -132,3 +132,57 @@ def test_page_repeats(spark):
     )
     (row,) = readers.issue_page_repeats(issues).collect()
     assert (row.issue_id, row.copies, row.pages) == (1, 2, [0, 1])
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_report_reads_back_unchanged(spark, scratch, fmt):
+    texts = ["", None, "A\nB", "A\r\nB\r", 'say "hi"', '"', "back\\slash\\", '\\"', " spaces ", ",", "#1", "null", "\\N", "ü漢😀", "'", "\t"]
+    report = spark.createDataFrame(
+        [(t, ts("2024-01-02 03:04:05.000006"), i, None) for i, t in enumerate(texts)],
+        "ticket_id string, timestamp_end timestamp, throughput bigint, summary string",
+    )
+    path = os.path.join(scratch, f"report-{fmt}")
+    write_report(report, path, ["throughput"], fmt=fmt)
+    back = read_report(spark, path, report, fmt=fmt)
+    assert back.schema == report.schema
+    assert [tuple(r) for r in back.orderBy("throughput").collect()] == [tuple(r) for r in report.collect()]
+
+
+# Search answers made up for the test, some of them damaged on purpose.
+ANSWERS = {
+    "page1.json": """{
+  "startAt": 0,
+  "issues": [
+    {"key": "WEB-1", "fields": {"project": {"key": "WEB", "id": "7"}}, "changelog": {"histories": [
+      {"created": "2023-09-26T15:59:30.846+0200", "items": [
+        {"field": "status", "fromString": null, "toString": " Line\\nbreak "},
+        {"field": "Status", "fromString": "a", "toString": "b"}]}]}},
+    {"key": "WEB-2", "fields": {"project": "WEB"}, "changelog": {"histories": [
+      {"created": "2023-09-25T10:00:00.000+0000", "items": [{"field": "status", "fromString": "", "toString": "Done"}]}]}},
+    {"key": "WEB-3", "fields": {"project": "WEB"}, "changelog": null}
+  ]
+}""",
+    "no issues.json": '{"errorMessages": ["try later"]}',
+    "cut.json": '{"issues": [{"key": "WEB-4", "changelog": {"histor',
+    "two.json": '{"issues": []}\n{"issues": []}',
+    "other type.json": '{"issues": [{"key": "WEB-5", "changelog": "see attachment"}]}',
+    "login.json": "<html>Please log in</html>",
+}
+
+
+def test_search_answers_with_many_issues(spark, scratch):
+    os.mkdir(os.path.join(scratch, "answers"))
+    for name, text in ANSWERS.items():
+        with open(os.path.join(scratch, "answers", name), "w") as file:
+            file.write(text)
+    pages = os.path.join(scratch, "answers")
+    got = search_pages.import_search_pages(spark, pages, os.path.join(scratch, "out"))
+    assert [tuple(r) for r in got.orderBy("changed_at").collect()] == [
+        ("WEB-2", "WEB", "", "Done", ts("2023-09-25 10:00")),
+        ("WEB-1", "WEB", None, " Line\nbreak ", ts("2023-09-26 13:59:30.846")),
+    ]
+    unreadable = spark.read.parquet(os.path.join(scratch, "out", "unreadable")).collect()
+    assert sorted(os.path.basename(r.path).replace("%20", " ") for r in unreadable) == ["cut.json", "login.json", "other type.json", "two.json"]
+    with pytest.raises(ValueError, match="cut.json"):
+        search_pages.import_search_pages(spark, pages, os.path.join(scratch, "strict"), must_read_all=True)
+    assert not os.path.exists(os.path.join(scratch, "strict", "transitions"))
