@@ -12,13 +12,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmetrics.operators import board as board_ops
+from flowmetrics.operators import forecast, history, progress, revisions, validation, waiting
 from flowmetrics.operators import lifecycle as life
-from flowmetrics.operators import validation
 from flowmetrics.operators import weekly as wk
 from flowmetrics.operators.rolling import rolling_metrics, rolling_throughput
 from flowmetrics.operators.scope import issue_scope, issues_by_filter, scope_issues
@@ -27,11 +28,16 @@ from flowmetrics.operators.transitions import (
     timestamp_rejects,
     transition_dedup,
 )
-from flowmetrics.plans import reports
+from flowmetrics.plans import lead_time, reports, single_board
 from flowmetrics.sources import readers
 from flowmetrics.sources.sinks import read_report, write_report
+from flowmetrics.streaming import compaction
 
 DEFAULT_FILTER = "Delivery overview"
+# The one board that the exported changelog's tickets move on.
+EXPORT_BOARD = single_board.Board(
+    todo=["Backlog", "To Do"], wip=["In Progress", "Review", "QA"], done=["Done"], ignore=["Blocked", "Not Needed"]
+)
 
 
 # --------------------------------------------------------------------------
@@ -184,7 +190,6 @@ def transition_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     written, raw and tagged with their source, to ``rejected`` beside the
     unified table.
     """
-    cols = ["ticket_id", "from_status", "to_status", "changed_at"]
     log_rows = _log(spark, data_dir)
     export_rows = table(spark, data_dir, "changelog_rows")
     path = output_dir(spark, "transitions")
@@ -199,16 +204,37 @@ def transition_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     write_report(rejects, f"{path}/rejected")
-    log = normalize_timestamps(log_rows).select(*cols, F.lit("status_log").alias("source"))
-    export = readers.changelog_export_load(export_rows).select(
+    unified = _unified(spark, data_dir)
+    write_report(unified, f"{path}/transitions")
+    return read_report(spark, f"{path}/transitions", unified)
+
+
+def _unified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed transitions of all three sources with their ``source``."""
+    cols = ["ticket_id", "from_status", "to_status", "changed_at"]
+    log = normalize_timestamps(_log(spark, data_dir)).select(*cols, F.lit("status_log").alias("source"))
+    export = readers.changelog_export_load(table(spark, data_dir, "changelog_rows")).select(
         *cols, F.lit("changelog_rows").alias("source")
     )
     pages = readers.flatten_changelog(table(spark, data_dir, "issue_pages")).select(
         *cols, F.lit("issue_pages").alias("source")
     )
-    unified = log.unionByName(export).unionByName(pages)
-    write_report(unified, f"{path}/transitions")
-    return read_report(spark, f"{path}/transitions", unified)
+    return log.unionByName(export).unionByName(pages)
+
+
+def history_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of all sources that don't start in the status where their ticket was last left."""
+    return history.history_breaks(_unified(spark, data_dir))
+
+
+def time_in_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per project and status, how often issues stayed in it and for how many hours."""
+    return waiting.time_in_status(table(spark, data_dir, "issue_pages"))
+
+
+def lifecycle_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest row of each ticket in the lifecycle version log, written as a snapshot for readers."""
+    return compaction.compact(table(spark, data_dir, "lifecycle_versions"), output_dir(spark, "lifecycle-snapshots"))
 
 
 # --------------------------------------------------------------------------
@@ -385,6 +411,27 @@ def throughput_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return wk.throughput_histogram(wk.weekly_metrics(_cycle_times(spark, data_dir)))
 
 
+def cumulative_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per project and day, how many tickets had started, had finished and were in progress."""
+    return progress.cumulative_flow(life.ticket_lifecycle(_transitions(spark, data_dir), _boards(spark, data_dir)))
+
+
+def aging_work(spark: SparkSession, data_dir: str, at: datetime | None = None) -> DataFrame:
+    """Open tickets with their age at ``at``, by default the time of the latest change, and whether they are overdue."""
+    if at is None:
+        latest = _transitions(spark, data_dir).agg(F.unix_micros(F.max("changed_at"))).first()[0]
+        instant = F.timestamp_micros(F.lit(latest).cast("long"))
+    else:
+        instant = F.lit(at)
+    return progress.aging_work(_cycle_times(spark, data_dir), instant)
+
+
+def delivery_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per project, how many weeks its open tickets will take at the pace of its past weeks."""
+    cycle_times = _cycle_times(spark, data_dir)
+    return forecast.delivery_forecast(cycle_times.where("timestamp_end is null"), wk.weekly_metrics(cycle_times))
+
+
 # --------------------------------------------------------------------------
 # Weekly series
 
@@ -449,6 +496,12 @@ def weekly_metrics_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return wk.weekly_metrics(_cycle_times(spark, data_dir), approx=True)
 
 
+def weekly_report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each week's metrics have moved since the week closed."""
+    parsed = normalize_timestamps(_log(spark, data_dir), keep=("loaded_at",))
+    return revisions.weekly_report_revisions(parsed, _boards(spark, data_dir))
+
+
 def board_weekly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly metrics per board: issues from the board's saved filter, lanes from the board."""
     boards = _boards(spark, data_dir)
@@ -494,6 +547,41 @@ def changelog_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.weekly
 
 
+def issue_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly metrics from saved issue pages, for projects whose statuses are all on their board."""
+    report = reports.issue_flow_report(
+        table(spark, data_dir, "issue_pages"),
+        _boards(spark, data_dir),
+        out_dir=output_dir(spark, "issue-weekly-report"),
+        parts=("weekly",),
+    )
+    return report.weekly
+
+
+def changelog_ticket_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing metrics from the changelog export, for projects whose statuses are all on their board.
+
+    Rows whose time does not parse are written beside the report.
+    """
+    rows = table(spark, data_dir, "changelog_rows")
+    path = output_dir(spark, "changelog-ticket-report")
+    write_report(readers.changelog_export_rejects(rows), f"{path}/unparseable")
+    return reports.changelog_flow_report(rows, _boards(spark, data_dir), out_dir=path, parts=("tickets",)).tickets
+
+
+def lead_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly lead and waiting times of issues from their creation on."""
+    issues = table(spark, data_dir, "issue_pages")
+    return lead_time.lead_time_report(issues, _boards(spark, data_dir), output_dir(spark, "lead-time-report"))
+
+
+def single_board_report(spark: SparkSession, data_dir: str, board: single_board.Board = EXPORT_BOARD) -> DataFrame:
+    """Trailing metrics of the changelog export as one flow on one board; nothing if a status or time is faulty."""
+    log = table(spark, data_dir, "changelog_rows")
+    tickets, _ = single_board.single_board_report(log, board, output_dir(spark, "single-board-report"), on_fault="reject")
+    return tickets
+
+
 def ticket_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-ticket trailing metrics of every project, written by finish time."""
     tickets = rolling_metrics(_cycle_times(spark, data_dir)).select(

@@ -75,8 +75,10 @@ def spine_of(bounds: DataFrame, by: tuple[str, ...] = ("project_key",)) -> DataF
     )
 
 
-def gap_fill(spine: DataFrame, observed: DataFrame, by: tuple[str, ...]) -> DataFrame:
-    """Left join of the spine to observed weeks; empty weeks get null metrics.
+def gap_fill(
+    spine: DataFrame, observed: DataFrame, by: tuple[str, ...], metrics: tuple[str, ...] = METRIC_COLUMNS
+) -> DataFrame:
+    """Left join of the spine to observed weeks; empty weeks get null ``metrics``.
 
     Series keys are compared null-safely, so a null key (an issue type that
     was never set, say) is a series of its own.
@@ -84,7 +86,7 @@ def gap_fill(spine: DataFrame, observed: DataFrame, by: tuple[str, ...]) -> Data
     o = observed.select(
         *[F.col(c).alias(f"__o_{c}") for c in by],
         F.col("startdate").alias("__o_startdate"),
-        *METRIC_COLUMNS,
+        *metrics,
     )
     on = reduce(
         lambda a, b: a & b,
@@ -92,7 +94,7 @@ def gap_fill(spine: DataFrame, observed: DataFrame, by: tuple[str, ...]) -> Data
         + [spine["startdate"] == o["__o_startdate"]],
     )
     return spine.join(o, on, "left").select(
-        *[spine[c] for c in by], spine["startdate"], spine["enddate"], *METRIC_COLUMNS
+        *[spine[c] for c in by], spine["startdate"], spine["enddate"], *metrics
     )
 
 

@@ -52,6 +52,9 @@ WEEKLY_REPORT_COLUMNS = (
 )
 
 
+PARTS = ("tickets", "weekly")
+
+
 class FlowReport(NamedTuple):
     """The three tables of a flow job."""
 
@@ -131,6 +134,7 @@ def deliver_flow_report(
     out_dir: str,
     lookback_days: float = 7,
     week_tz: str = "UTC",
+    parts: tuple[str, ...] = PARTS,
 ) -> FlowReport:
     """Run a flow job in stages under ``out_dir`` and return the written tables.
 
@@ -141,32 +145,43 @@ def deliver_flow_report(
        than the log, and both reports are computed from it; the written table
        also cuts the lineage, so a lost executor recomputes from it and not
        from the raw log.
-    3. ``tickets`` ordered by finish time, then ``weekly`` by project and week.
+    3. ``tickets`` ordered by finish time, then ``weekly`` by project and week, or
+       only the one of them that ``parts`` names; the other is returned as a plan.
     """
     spark = transitions.sparkSession
-    write_report(rejected, f"{out_dir}/rejected", ["project_key", "reason", "value"])
-    gate = spark.read.parquet(f"{out_dir}/rejected")
-    kept = accepted_only(transitions, log_for_projects, gate)
-    write_report(cycle_time(kept, boards), f"{out_dir}/lifecycles")
-    ct = spark.read.parquet(f"{out_dir}/lifecycles")
+    gate, ct = gated_lifecycles(transitions, boards, rejected, log_for_projects, out_dir)
     tickets = rolling_metrics(ct, ("project_key",), lookback_days).select(
         *TICKET_REPORT_COLUMNS
     )
-    write_report(tickets, f"{out_dir}/tickets", ["timestamp_end", "ticket_id", "project_key"])
+    if "tickets" in parts:
+        write_report(tickets, f"{out_dir}/tickets", ["timestamp_end", "ticket_id", "project_key"])
+        tickets = spark.read.parquet(f"{out_dir}/tickets")
     weekly = weekly_metrics(ct, ("project_key",), tz=week_tz).select(*WEEKLY_REPORT_COLUMNS)
-    write_report(weekly, f"{out_dir}/weekly", ["project_key", "startdate"])
-    return FlowReport(
-        spark.read.parquet(f"{out_dir}/tickets"), spark.read.parquet(f"{out_dir}/weekly"), gate
-    )
+    if "weekly" in parts:
+        write_report(weekly, f"{out_dir}/weekly", ["project_key", "startdate"])
+        weekly = spark.read.parquet(f"{out_dir}/weekly")
+    return FlowReport(tickets, weekly, gate)
+
+
+def gated_lifecycles(
+    transitions: DataFrame, boards: DataFrame, rejected: DataFrame, log_for_projects: DataFrame, out_dir: str
+) -> tuple[DataFrame, DataFrame]:
+    """Write ``rejected``, then the cycle times of accepted projects, under ``out_dir``; both are read back."""
+    spark = transitions.sparkSession
+    write_report(rejected, f"{out_dir}/rejected", ["project_key", "reason", "value"])
+    gate = spark.read.parquet(f"{out_dir}/rejected")
+    kept = accepted_only(transitions, log_for_projects, gate)
+    write_report(cycle_time(kept, boards), f"{out_dir}/lifecycles")
+    return gate, spark.read.parquet(f"{out_dir}/lifecycles")
 
 
-def _run(transitions, boards, rejected, log_for_projects, lookback_days, week_tz, out_dir):
+def _run(transitions, boards, rejected, log_for_projects, lookback_days, week_tz, out_dir, parts=PARTS):
     if out_dir is None:
         return gated_reports(
             transitions, boards, rejected, log_for_projects, lookback_days, week_tz
         )
     return deliver_flow_report(
-        transitions, boards, rejected, log_for_projects, out_dir, lookback_days, week_tz
+        transitions, boards, rejected, log_for_projects, out_dir, lookback_days, week_tz, parts
     )
 
 
@@ -193,13 +208,14 @@ def issue_flow_report(
     boards: DataFrame,
     lookback_days: float = 7,
     out_dir: str | None = None,
+    parts: tuple[str, ...] = PARTS,
 ) -> FlowReport:
     """The metrics job from saved issue pages: flatten, gate per project, report."""
     from flowmetrics.sources.readers import flatten_changelog
 
     transitions = flatten_changelog(issues)
     rejected = status_rejections(transitions, boards)
-    return _run(transitions, boards, rejected, transitions, lookback_days, "UTC", out_dir)
+    return _run(transitions, boards, rejected, transitions, lookback_days, "UTC", out_dir, parts)
 
 
 def project_of_ticket(ticket_id: str = "ticket_id"):
@@ -212,8 +228,9 @@ def changelog_flow_report(
     boards: DataFrame,
     week_tz: str = "+02:00",
     out_dir: str | None = None,
+    parts: tuple[str, ...] = PARTS,
 ) -> FlowReport:
-    """Weekly metrics from a four-column changelog export, weeks on ``week_tz``.
+    """The metrics job from a four-column changelog export, weeks on ``week_tz``.
 
     The project is the ticket-id prefix; the gate runs over the rows whose
     change time parses, the same rows the metrics use.
@@ -222,4 +239,4 @@ def changelog_flow_report(
 
     transitions = changelog_export_load(rows).withColumn("project_key", project_of_ticket())
     rejected = status_rejections(transitions, boards)
-    return _run(transitions, boards, rejected, transitions, 7, week_tz, out_dir)
+    return _run(transitions, boards, rejected, transitions, 7, week_tz, out_dir, parts)

@@ -450,6 +450,170 @@ done AS (
 {_weekly('board_id', SUNDAY_WEEK)}"""
 
 
+ISSUE_WEEKLY_REPORT = f"""WITH {_flat('issue_pages')},
+transitions AS (SELECT * FROM flat WHERE changed_at IS NOT NULL),
+{FLAGS},
+{LIFECYCLE},
+{_gate_over('transitions')},
+kept AS (
+  SELECT * FROM done d
+  WHERE NOT EXISTS (SELECT 1 FROM rejected x WHERE x.project_key IS NOT DISTINCT FROM d.project_key)
+),
+{_weekly('project_key', SUNDAY_WEEK, 'kept')}"""
+
+CHANGELOG_TICKET_REPORT = f"""WITH transitions AS (
+  SELECT ticket_id, split_part(ticket_id, '-', 1) AS project_key, from_status, to_status,
+         {_parse('changed_at')} AS changed_at
+  FROM changelog_rows WHERE ({_parse('changed_at')}) IS NOT NULL
+),
+{FLAGS},
+{LIFECYCLE},
+{_gate_over('transitions')},
+rolled AS ({_rolling('project_key', 7)})
+SELECT * FROM rolled r
+WHERE NOT EXISTS (SELECT 1 FROM rejected x WHERE x.project_key IS NOT DISTINCT FROM r.project_key)"""
+
+# One board for all tickets of the changelog export, given as lists of status names.
+SINGLE_BOARD_REPORT = f"""WITH boards AS (
+  SELECT '' AS project_key, 'TODO' AS lane, unnest(['Backlog', 'To Do']) AS status_name
+  UNION ALL SELECT '', 'WIP', unnest(['In Progress', 'Review', 'QA'])
+  UNION ALL SELECT '', 'DONE', 'Done'
+  UNION ALL SELECT '', 'IGNORE', unnest(['Blocked', 'Not Needed'])
+),
+transitions AS (
+  SELECT ticket_id, '' AS project_key, from_status, to_status, {_parse('changed_at')} AS changed_at FROM changelog_rows
+),
+{FLAGS},
+{LIFECYCLE},
+rolled AS ({_rolling('', 7)})
+SELECT ticket_id, timestamp_start, timestamp_end, cycletime, median_cycletime, p85_cycletime, throughput FROM rolled
+WHERE NOT EXISTS (SELECT 1 FROM transitions WHERE changed_at IS NULL) AND NOT EXISTS ({_undefined_over('transitions')})"""
+
+LEAD_TIME_REPORT = f"""WITH {_flat('issue_pages')},
+transitions AS (SELECT * FROM flat WHERE changed_at IS NOT NULL),
+{FLAGS},
+{LIFECYCLE},
+{_gate_over('transitions')},
+created AS (
+  SELECT fields.project AS project_key, key AS ticket_id, min({_parse('fields.created')}) AS created_at
+  FROM issue_pages GROUP BY ALL
+),
+timed AS (
+  SELECT d.project_key, {SUNDAY_WEEK} AS startdate,
+         ceil((epoch_us(timestamp_end) - epoch_us(created_at)) / 86400000000.0) AS lead,
+         ceil((epoch_us(timestamp_start) - epoch_us(created_at)) / 86400000000.0) AS wait
+  FROM done d LEFT JOIN created c ON c.project_key = d.project_key AND c.ticket_id = d.ticket_id
+  WHERE NOT EXISTS (SELECT 1 FROM rejected x WHERE x.project_key IS NOT DISTINCT FROM d.project_key)
+),
+bounds AS (SELECT project_key, min(startdate) AS lo, max(startdate) AS hi FROM timed GROUP BY ALL),
+spine AS (SELECT project_key, CAST(unnest(generate_series(lo, hi, INTERVAL 7 DAY)) AS DATE) AS startdate FROM bounds)
+SELECT s.project_key, s.startdate, CAST(s.startdate + 6 AS DATE) AS enddate,
+       {_up('quantile_cont(lead, 0.5)')} AS leadtime_p50, {_up('quantile_cont(lead, 0.85)')} AS leadtime_p85,
+       {_up('quantile_cont(wait, 0.5)')} AS waittime_p50, {_up('quantile_cont(wait, 0.85)')} AS waittime_p85
+FROM spine s LEFT JOIN timed t ON t.project_key = s.project_key AND t.startdate = s.startdate
+GROUP BY s.project_key, s.startdate"""
+
+LIFECYCLE_COMPACTION = """
+SELECT DISTINCT * FROM (
+  SELECT * FROM lifecycle_versions
+  QUALIFY rank() OVER (PARTITION BY project_key, ticket_id ORDER BY version DESC, written_at DESC) = 1
+)"""
+
+TIME_IN_STATUS = f"""WITH copies AS (
+  SELECT issue_id, fields.project AS project_key, changelog.histories AS histories FROM issue_pages
+  QUALIFY row_number() OVER (PARTITION BY issue_id ORDER BY fetched_at DESC, page_no DESC) = 1
+),
+hist AS (SELECT issue_id, project_key, unnest(histories) AS h, generate_subscripts(histories, 1) AS h_no FROM copies),
+items AS (
+  SELECT issue_id, project_key, h_no, h.created AS created, unnest(h.items) AS i, generate_subscripts(h.items, 1) AS i_no FROM hist
+),
+changes AS (SELECT *, {_parse('created')} AS entered FROM items WHERE i.field = 'status'),
+stays AS (
+  SELECT project_key, upper(i.toString) AS status, entered,
+         lead(entered) OVER (PARTITION BY issue_id ORDER BY entered, h_no, i_no) AS gone
+  FROM changes WHERE entered IS NOT NULL
+),
+hours AS (
+  SELECT project_key, status, ceil((epoch_us(gone) - epoch_us(entered)) / 3600000000.0) AS hours FROM stays WHERE gone IS NOT NULL
+)
+SELECT project_key, status, count(*) AS stays,
+       {_up('quantile_cont(hours, 0.5)')} AS hours_p50, {_up('quantile_cont(hours, 0.85)')} AS hours_p85
+FROM hours GROUP BY ALL"""
+
+CUMULATIVE_FLOW = f"""{BASE},
+dated AS (SELECT project_key, CAST(timestamp_start AS DATE) AS s, CAST(timestamp_end AS DATE) AS e FROM lifecycle),
+spans AS (SELECT project_key, min(s) AS lo, max(greatest(s, coalesce(e, s))) AS hi FROM dated GROUP BY ALL),
+days AS (SELECT project_key, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM spans)
+SELECT project_key, day, count(*) FILTER (WHERE s <= day) AS started,
+       count(*) FILTER (WHERE s <= day AND e <= day) AS finished,
+       count(*) FILTER (WHERE s <= day AND (e IS NULL OR e > day)) AS in_progress
+FROM days JOIN dated USING (project_key) GROUP BY ALL"""
+
+AGING_WORK = f"""{BASE},
+pace AS (SELECT project_key, {_up('quantile_cont(cycletime, 0.85)')} AS cycletime_p85 FROM done GROUP BY ALL),
+aged AS (
+  SELECT project_key, ticket_id, timestamp_start,
+         CAST(ceil((epoch_us((SELECT max(changed_at) FROM transitions)) - epoch_us(timestamp_start)) / 86400000000.0) AS BIGINT) AS age
+  FROM lifecycle WHERE timestamp_end IS NULL
+)
+SELECT a.*, cycletime_p85, age > cycletime_p85 AS overdue FROM aged a LEFT JOIN pace USING (project_key)"""
+
+HISTORY_BREAKS = f"""WITH ingested AS ({TRANSITION_INGEST}),
+changes AS (
+  SELECT DISTINCT source, ticket_id, changed_at, upper(from_status) AS from_status, upper(to_status) AS to_status FROM ingested
+),
+instants AS (
+  SELECT source, ticket_id, changed_at,
+         coalesce(list_sort(list(DISTINCT to_status) FILTER (WHERE to_status IS NOT NULL)), []::VARCHAR[]) AS led_to
+  FROM changes GROUP BY ALL
+),
+earlier AS (
+  SELECT source, ticket_id, changed_at, lag(led_to) OVER (PARTITION BY source, ticket_id ORDER BY changed_at) AS left_in FROM instants
+)
+SELECT source, ticket_id, changed_at, from_status, to_status, left_in
+FROM changes c JOIN earlier USING (source, ticket_id, changed_at)
+WHERE from_status IS NOT NULL AND left_in IS NOT NULL AND NOT list_contains(left_in, from_status)
+  AND NOT EXISTS (
+    SELECT 1 FROM changes o
+    WHERE o.source = c.source AND o.ticket_id = c.ticket_id AND o.changed_at = c.changed_at AND o.to_status = c.from_status
+      AND (o.from_status IS DISTINCT FROM c.from_status OR o.to_status IS DISTINCT FROM c.to_status)
+  )"""
+
+# Every week's lifecycles from the rows loaded before it closed.
+WEEKLY_REPORT_REVISIONS = f"""{BASE},
+loaded AS (
+  SELECT l.project_key, l.ticket_id, l.loaded_at, {_parse('l.changed_at')} AS changed_at, f.is_wip, f.is_done
+  FROM status_log l JOIN flags f ON f.project_key = l.project_key AND f.status = upper(l.to_status)
+  WHERE l.ticket_id IS NOT NULL
+),
+current AS (
+  SELECT project_key, {SUNDAY_WEEK} AS startdate, {_up('quantile_cont(cycletime, 0.5)')} AS cycletime_p50,
+         {_up('quantile_cont(cycletime, 0.85)')} AS cycletime_p85, count(*) AS throughput
+  FROM done GROUP BY ALL
+),
+weeks AS (
+  SELECT DISTINCT CAST(CAST(changed_at AS DATE) + CAST(1 - dayofweek(CAST(changed_at AS DATE)) AS INTEGER) AS DATE) AS startdate
+  FROM loaded WHERE is_done AND changed_at IS NOT NULL
+),
+known AS (
+  SELECT w.startdate AS week, project_key, ticket_id,
+         min(changed_at) FILTER (WHERE is_wip) AS timestamp_start, max(changed_at) FILTER (WHERE is_done) AS timestamp_end
+  FROM weeks w JOIN loaded l ON l.loaded_at < CAST(w.startdate + 6 AS TIMESTAMP) AND l.changed_at IS NOT NULL
+  GROUP BY ALL
+),
+reported AS (
+  SELECT project_key, week AS startdate,
+         {_up('quantile_cont(ceil((epoch_us(timestamp_end) - epoch_us(timestamp_start)) / 86400000000.0), 0.5)')} AS reported_p50,
+         {_up('quantile_cont(ceil((epoch_us(timestamp_end) - epoch_us(timestamp_start)) / 86400000000.0), 0.85)')} AS reported_p85,
+         count(*) AS reported_throughput
+  FROM known WHERE timestamp_start IS NOT NULL AND timestamp_end IS NOT NULL AND {SUNDAY_WEEK} = week
+  GROUP BY ALL
+)
+SELECT project_key, startdate, CAST(startdate + 6 AS DATE) AS enddate, reported_p50, reported_p85,
+       coalesce(reported_throughput, 0) AS reported_throughput, cycletime_p50, cycletime_p85, coalesce(throughput, 0) AS throughput
+FROM reported FULL JOIN current USING (project_key, startdate)"""
+
+
 ORACLE_SQL = {
     "normalize_timestamps": NORMALIZE_TIMESTAMPS,
     "timestamp_rejects": TIMESTAMP_REJECTS,
@@ -507,4 +671,14 @@ ORACLE_SQL = {
     "issue_page_repeats": ISSUE_PAGE_REPEATS,
     "changelog_export_load": CHANGELOG_EXPORT_LOAD,
     "transition_ingest": TRANSITION_INGEST,
+    "issue_weekly_report": ISSUE_WEEKLY_REPORT,
+    "changelog_ticket_report": CHANGELOG_TICKET_REPORT,
+    "single_board_report": SINGLE_BOARD_REPORT,
+    "lead_time_report": LEAD_TIME_REPORT,
+    "lifecycle_compaction": LIFECYCLE_COMPACTION,
+    "time_in_status": TIME_IN_STATUS,
+    "cumulative_flow": CUMULATIVE_FLOW,
+    "aging_work": AGING_WORK,
+    "history_breaks": HISTORY_BREAKS,
+    "weekly_report_revisions": WEEKLY_REPORT_REVISIONS,
 }

@@ -16,7 +16,7 @@ import pytest
 from flowmetrics import jobs
 from flowmetrics.reference_sql import ORACLE_SQL
 
-TABLES = ("status_log", "changelog_rows", "issue_pages", "boards", "saved_filters")
+TABLES = ("status_log", "changelog_rows", "issue_pages", "lifecycle_versions", "boards", "saved_filters")
 
 JOBS = {
     "normalize_timestamps": jobs.normalize_timestamps_job,
@@ -75,6 +75,16 @@ JOBS = {
     "issue_page_repeats": jobs.issue_page_repeats,
     "changelog_export_load": jobs.changelog_export_load,
     "transition_ingest": jobs.transition_ingest,
+    "issue_weekly_report": jobs.issue_weekly_report,
+    "changelog_ticket_report": jobs.changelog_ticket_report,
+    "single_board_report": jobs.single_board_report,
+    "lead_time_report": jobs.lead_time_report,
+    "lifecycle_compaction": jobs.lifecycle_compaction,
+    "time_in_status": jobs.time_in_status,
+    "cumulative_flow": jobs.cumulative_flow,
+    "aging_work": jobs.aging_work,
+    "history_breaks": jobs.history_breaks,
+    "weekly_report_revisions": jobs.weekly_report_revisions,
 }
 
 
