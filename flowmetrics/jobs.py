@@ -543,6 +543,7 @@ def changelog_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
         table(spark, data_dir, "changelog_rows"),
         _boards(spark, data_dir),
         out_dir=output_dir(spark, "changelog-flow-report"),
+        week_tz="+02:00",
     )
     return report.weekly
 

@@ -9,7 +9,7 @@ from flowmetrics.functions.stats import exact_percentiles, round_up
 from flowmetrics.functions.timestamps import with_change_time
 from flowmetrics.functions.weeks import elapsed_days
 from flowmetrics.operators.weekly import gap_fill, series_bounds_of, spine_of, ticket_weeks
-from flowmetrics.plans.reports import gated_lifecycles, status_rejections
+from flowmetrics.plans.reports import gated_lifecycles
 from flowmetrics.sources.readers import flatten_changelog
 from flowmetrics.sources.sinks import write_report
 
@@ -43,7 +43,6 @@ def lead_time_report(issues: DataFrame, boards: DataFrame, out_dir: str) -> Data
     Rejected projects are written under ``out_dir`` before any metric, and the report
     by project and week after it.
     """
-    transitions = flatten_changelog(issues)
-    _, cycle_times = gated_lifecycles(transitions, boards, status_rejections(transitions, boards), transitions, out_dir)
+    _, cycle_times = gated_lifecycles(flatten_changelog(issues), boards, out_dir)
     write_report(weekly_lead_times(cycle_times, creation_times(issues)), f"{out_dir}/lead_times", ["project_key", "startdate"])
     return issues.sparkSession.read.parquet(f"{out_dir}/lead_times")

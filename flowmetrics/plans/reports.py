@@ -7,13 +7,10 @@ with a missing or unparseable change time. Rejections are a table of their own
 (``project_key, reason, value``), one row per offending status or time text,
 so that a project with millions of bad rows never becomes one large list.
 
-Plan shape: the gate reduces the log to distinct (project, status) and
-(project, bad time) values, small tables joined against the board table by
-broadcast after a size check. Accepted projects (one row each) filter the
-transitions by a broadcast semi join before the lifecycle shuffle, so rejected
-projects never reach it. The lifecycle table feeds both the per-ticket and the
-weekly report; ``deliver_flow_report`` writes it once and builds both from
-the written copy.
+The log is read and parsed once. All that the gate and the metrics need of it is
+when each ticket first and last entered each status, and which times can't be
+read. That is counted before it is shuffled and written; everything after works on
+the written table, which has a few rows for each ticket however often a bot moved it.
 """
 
 from __future__ import annotations
@@ -27,9 +24,9 @@ from flowmetrics.functions.timestamps import with_change_time
 from flowmetrics.operators.joins import bounded_broadcast
 from flowmetrics.operators.lifecycle import cycle_time
 from flowmetrics.operators.rolling import rolling_metrics
-from flowmetrics.operators.transitions import normalize_timestamps
 from flowmetrics.operators.validation import undefined_statuses
 from flowmetrics.operators.weekly import weekly_metrics
+from flowmetrics.sources.readers import changelog_export_load, flatten_changelog
 from flowmetrics.sources.sinks import write_report
 
 TICKET_REPORT_COLUMNS = (
@@ -50,19 +47,37 @@ WEEKLY_REPORT_COLUMNS = (
     "cycletime_p85",
     "throughput",
 )
-
-
 PARTS = ("tickets", "weekly")
 
 
 class FlowReport(NamedTuple):
-    """The three tables of a flow job."""
+    """The three tables of a flow job; reports that weren't asked for are None."""
 
-    tickets: DataFrame
-    weekly: DataFrame
+    tickets: DataFrame | None
+    weekly: DataFrame | None
     rejected: DataFrame
 
 
+def status_entries(log: DataFrame) -> DataFrame:
+    """When each ticket first and last entered each status.
+
+    ``log`` has ``project_key, ticket_id, to_status`` and ``changed_at``, as text or
+    as an instant; rows without a ticket id are dropped. Returns one row for each
+    ticket, upper-cased ``to_status`` and ``time_text``: the text of a change time
+    that can't be read, else null. ``unread`` marks such rows, as a missing time has
+    no text. ``first`` and ``last`` are instants.
+    """
+    rows = log.where(F.col("ticket_id").isNotNull()).select("project_key", "ticket_id", "to_status", "changed_at")
+    if dict(rows.dtypes)["changed_at"] == "string":
+        rows = with_change_time(rows, "changed_at", "at")
+    else:
+        rows = rows.withColumn("at", F.col("changed_at"))
+    text = F.when(F.col("at").isNull(), F.col("changed_at").cast("string"))
+    return rows.groupBy(
+        "project_key", "ticket_id", F.upper("to_status").alias("to_status"), text.alias("time_text"), F.col("at").isNull().alias("unread")
+    ).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+
+
 def status_rejections(log: DataFrame, boards: DataFrame) -> DataFrame:
     """``project_key, reason, value`` for undefined statuses and board-less projects."""
     undefined = undefined_statuses(log, boards).select(
@@ -76,146 +91,73 @@ def status_rejections(log: DataFrame, boards: DataFrame) -> DataFrame:
     return undefined.unionByName(no_board)
 
 
-def time_rejections(log: DataFrame, column: str = "changed_at") -> DataFrame:
+def time_rejections(entries: DataFrame) -> DataFrame:
     """``project_key, reason, value`` for each distinct missing or unparseable time text."""
-    return (
-        with_change_time(log.where(F.col("ticket_id").isNotNull()), column, "__parsed")
-        .where(F.col("__parsed").isNull())
-        .select(
-            "project_key",
-            F.lit("unparseable_time").alias("reason"),
-            F.col(column).cast("string").alias("value"),
-        )
-        .distinct()
-    )
+    reason = F.lit("unparseable_time").alias("reason")
+    return entries.where("unread").select("project_key", reason, F.col("time_text").alias("value")).distinct()
 
 
-def accepted_only(transitions: DataFrame, log: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Transitions of projects that appear in ``log`` and have no rejection row."""
-    projects = log.where(F.col("ticket_id").isNotNull()).select("project_key").distinct()
-    accepted = projects.join(rejected.select("project_key"), ["project_key"], "left_anti").where(
-        F.col("project_key").isNotNull()
-    )
-    return transitions.join(bounded_broadcast(accepted), ["project_key"], "left_semi")
+def gated_lifecycles(log: DataFrame, boards: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The gate, and the cycle times of the projects that pass it, both as written under ``out_dir``.
 
+    1. ``entries``: ``status_entries`` of the log.
+    2. ``rejected``: one row for each reason to reject a project, before any metric.
+    3. ``lifecycles``: start, end and cycle time of every ticket of accepted projects.
+    """
+    spark = log.sparkSession
+    write_report(status_entries(log), f"{out_dir}/entries")
+    entries = spark.read.parquet(f"{out_dir}/entries")
 
-def gated_reports(
-    transitions: DataFrame,
-    boards: DataFrame,
-    rejected: DataFrame,
-    log_for_projects: DataFrame,
-    lookback_days: float = 7,
-    week_tz: str = "UTC",
-) -> FlowReport:
-    """Per-ticket and weekly reports of the projects that passed the gate."""
-    kept = accepted_only(transitions, log_for_projects, rejected)
-    ct = cycle_time(kept, boards)
-    tickets = rolling_metrics(ct, ("project_key",), lookback_days).select(
-        *TICKET_REPORT_COLUMNS
-    )
-    weekly = weekly_metrics(ct, ("project_key",), tz=week_tz).select(*WEEKLY_REPORT_COLUMNS)
-    return FlowReport(tickets, weekly, rejected)
-
+    rejections = status_rejections(entries, boards).unionByName(time_rejections(entries))
+    write_report(rejections, f"{out_dir}/rejected", ["project_key", "reason", "value"])
+    rejected = spark.read.parquet(f"{out_dir}/rejected")
 
-def write_flow_report(report: FlowReport, out_dir: str, fmt: str = "parquet") -> None:
-    """Write rejections first, then tickets by finish time and weeks by project and date."""
-    write_report(report.rejected, f"{out_dir}/rejected", ["project_key", "reason", "value"], fmt)
-    write_report(
-        report.tickets, f"{out_dir}/tickets", ["timestamp_end", "ticket_id", "project_key"], fmt
-    )
-    write_report(report.weekly, f"{out_dir}/weekly", ["project_key", "startdate"], fmt)
+    projects = entries.select("project_key").distinct().where(F.col("project_key").isNotNull())
+    accepted = projects.join(rejected.select("project_key"), ["project_key"], "left_anti")
+    kept = entries.join(bounded_broadcast(accepted), ["project_key"], "left_semi")
+    times = F.explode(F.array_distinct(F.array("first", "last"))).alias("changed_at")
+    write_report(cycle_time(kept.select("project_key", "ticket_id", "to_status", times), boards), f"{out_dir}/lifecycles")
+    return rejected, spark.read.parquet(f"{out_dir}/lifecycles")
 
 
-def deliver_flow_report(
-    transitions: DataFrame,
+def flow_metrics_report(
+    log: DataFrame,
     boards: DataFrame,
-    rejected: DataFrame,
-    log_for_projects: DataFrame,
     out_dir: str,
     lookback_days: float = 7,
     week_tz: str = "UTC",
     parts: tuple[str, ...] = PARTS,
 ) -> FlowReport:
-    """Run a flow job in stages under ``out_dir`` and return the written tables.
-
-    1. ``rejected``: the gate, written before any metric and read back, so the
-       validation pass over the log runs once.
-    2. ``lifecycles``: start, end and cycle time of every ticket of accepted
-       projects, written and read back. It is one row per ticket, far smaller
-       than the log, and both reports are computed from it; the written table
-       also cuts the lineage, so a lost executor recomputes from it and not
-       from the raw log.
-    3. ``tickets`` ordered by finish time, then ``weekly`` by project and week, or
-       only the one of them that ``parts`` names; the other is returned as a plan.
+    """The metrics job over a log of status changes and a board table.
+
+    Rows without a ticket id are dropped. A project is rejected for an undefined
+    status, a missing or unparseable change time, or a missing board.
+
+    The job runs in stages written under ``out_dir``: those of ``gated_lifecycles``,
+    then ``tickets`` ordered by finish time and ``weekly`` by project and week, or the
+    one of them that ``parts`` names. Written stages also cut the lineage, so a lost
+    executor's work is redone from them and not from the log.
     """
-    spark = transitions.sparkSession
-    gate, ct = gated_lifecycles(transitions, boards, rejected, log_for_projects, out_dir)
-    tickets = rolling_metrics(ct, ("project_key",), lookback_days).select(
-        *TICKET_REPORT_COLUMNS
-    )
+    spark = log.sparkSession
+    rejected, cycle_times = gated_lifecycles(log, boards, out_dir)
+    tickets = weekly = None
     if "tickets" in parts:
-        write_report(tickets, f"{out_dir}/tickets", ["timestamp_end", "ticket_id", "project_key"])
+        metrics = rolling_metrics(cycle_times, ("project_key",), lookback_days).select(*TICKET_REPORT_COLUMNS)
+        write_report(metrics, f"{out_dir}/tickets", ["timestamp_end", "ticket_id", "project_key"])
         tickets = spark.read.parquet(f"{out_dir}/tickets")
-    weekly = weekly_metrics(ct, ("project_key",), tz=week_tz).select(*WEEKLY_REPORT_COLUMNS)
     if "weekly" in parts:
-        write_report(weekly, f"{out_dir}/weekly", ["project_key", "startdate"])
+        metrics = weekly_metrics(cycle_times, ("project_key",), tz=week_tz).select(*WEEKLY_REPORT_COLUMNS)
+        write_report(metrics, f"{out_dir}/weekly", ["project_key", "startdate"])
         weekly = spark.read.parquet(f"{out_dir}/weekly")
-    return FlowReport(tickets, weekly, gate)
-
-
-def gated_lifecycles(
-    transitions: DataFrame, boards: DataFrame, rejected: DataFrame, log_for_projects: DataFrame, out_dir: str
-) -> tuple[DataFrame, DataFrame]:
-    """Write ``rejected``, then the cycle times of accepted projects, under ``out_dir``; both are read back."""
-    spark = transitions.sparkSession
-    write_report(rejected, f"{out_dir}/rejected", ["project_key", "reason", "value"])
-    gate = spark.read.parquet(f"{out_dir}/rejected")
-    kept = accepted_only(transitions, log_for_projects, gate)
-    write_report(cycle_time(kept, boards), f"{out_dir}/lifecycles")
-    return gate, spark.read.parquet(f"{out_dir}/lifecycles")
-
-
-def _run(transitions, boards, rejected, log_for_projects, lookback_days, week_tz, out_dir, parts=PARTS):
-    if out_dir is None:
-        return gated_reports(
-            transitions, boards, rejected, log_for_projects, lookback_days, week_tz
-        )
-    return deliver_flow_report(
-        transitions, boards, rejected, log_for_projects, out_dir, lookback_days, week_tz, parts
-    )
+    return FlowReport(tickets, weekly, rejected)
 
 
-def flow_metrics_report(
-    log: DataFrame,
-    boards: DataFrame,
-    lookback_days: float = 7,
-    out_dir: str | None = None,
-) -> FlowReport:
-    """The metrics job over a wide status log and board table.
+def issue_flow_report(issues: DataFrame, boards: DataFrame, out_dir: str, **options) -> FlowReport:
+    """``flow_metrics_report`` over the status changes in saved issue pages.
 
-    Rows without a ticket id are dropped. A project is rejected for an
-    undefined status, a missing or unparseable change time, or a missing board.
-    With ``out_dir`` the job runs in written stages (``deliver_flow_report``);
-    without it the three tables are returned as plans.
+    Changes whose time does not parse are left out and reject nothing.
     """
-    rejected = status_rejections(log, boards).unionByName(time_rejections(log))
-    transitions = normalize_timestamps(log)
-    return _run(transitions, boards, rejected, log, lookback_days, "UTC", out_dir)
-
-
-def issue_flow_report(
-    issues: DataFrame,
-    boards: DataFrame,
-    lookback_days: float = 7,
-    out_dir: str | None = None,
-    parts: tuple[str, ...] = PARTS,
-) -> FlowReport:
-    """The metrics job from saved issue pages: flatten, gate per project, report."""
-    from flowmetrics.sources.readers import flatten_changelog
-
-    transitions = flatten_changelog(issues)
-    rejected = status_rejections(transitions, boards)
-    return _run(transitions, boards, rejected, transitions, lookback_days, "UTC", out_dir, parts)
+    return flow_metrics_report(flatten_changelog(issues), boards, out_dir, **options)
 
 
 def project_of_ticket(ticket_id: str = "ticket_id"):
@@ -223,20 +165,11 @@ def project_of_ticket(ticket_id: str = "ticket_id"):
     return F.substring_index(F.col(ticket_id), "-", 1)
 
 
-def changelog_flow_report(
-    rows: DataFrame,
-    boards: DataFrame,
-    week_tz: str = "+02:00",
-    out_dir: str | None = None,
-    parts: tuple[str, ...] = PARTS,
-) -> FlowReport:
-    """The metrics job from a four-column changelog export, weeks on ``week_tz``.
+def changelog_flow_report(rows: DataFrame, boards: DataFrame, out_dir: str, **options) -> FlowReport:
+    """``flow_metrics_report`` over a four-column changelog export.
 
-    The project is the ticket-id prefix; the gate runs over the rows whose
-    change time parses, the same rows the metrics use.
+    The project is the ticket-id prefix. Rows whose time does not parse are left out
+    and reject nothing.
     """
-    from flowmetrics.sources.readers import changelog_export_load
-
     transitions = changelog_export_load(rows).withColumn("project_key", project_of_ticket())
-    rejected = status_rejections(transitions, boards)
-    return _run(transitions, boards, rejected, transitions, 7, week_tz, out_dir, parts)
+    return flow_metrics_report(transitions, boards, out_dir, **options)
