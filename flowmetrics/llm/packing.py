@@ -135,16 +135,18 @@ def pack(pieces: DataFrame, capacity: int = 1024, order: tuple[str, ...] = ("doc
     """
     pieces = pieces.drop("sequence_id", "offset")
     spark = pieces.sparkSession
-    parts = saved(pieces.withColumn("_part", F.spark_partition_id()), "pieces")
+    # The columns of ``pieces`` stay apart in a struct, whatever their names.
+    apart = pieces.select(F.struct(*pieces.columns).alias("piece"), "length", F.spark_partition_id().alias("part"))
+    parts = saved(apart, "pieces")
 
     # The rank among equally long pieces is counted within each written part first,
     # so that a very common length is never sorted in one task.
-    counts = saved(parts.groupBy("_part", "length").count(), "piece-counts")
+    counts = saved(parts.groupBy("part", "length").count(), "piece-counts")
     before = counts.select(
-        "_part", "length", (F.sum("count").over(Window.partitionBy("length").orderBy("_part")) - F.col("count")).alias("_before")
+        "part", "length", (F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")).alias("before")
     )
-    within = F.row_number().over(Window.partitionBy("_part", "length").orderBy(*order)) - 1
-    ranked = parts.withColumn("_rank", within).join(before, ["_part", "length"]).withColumn("_rank", F.col("_rank") + F.col("_before"))
+    within = F.row_number().over(Window.partitionBy("part", "length").orderBy(*[F.col("piece")[c] for c in order])) - 1
+    ranked = parts.withColumn("rank", within).join(before, ["part", "length"]).withColumn("rank", F.col("rank") + F.col("before"))
 
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("count").alias("n")).collect()}  # at most `capacity` rows
     places, taken, sequence = [], defaultdict(int), 0
@@ -155,11 +157,11 @@ def pack(pieces: DataFrame, capacity: int = 1024, order: tuple[str, ...] = ("doc
             taken[length] += count
             offset += length
         sequence += count
-    slots = spark.createDataFrame(places, "_length long, _from long, _to long, _shift long, offset long")
+    slots = spark.createDataFrame(places, "fitting long, first long, end long, shift long, offset long")
     # The plan has a bounded number of patterns, whatever the number of pieces.
-    fits = (F.col("length") == F.col("_length")) & (F.col("_rank") >= F.col("_from")) & (F.col("_rank") < F.col("_to"))
+    fits = (F.col("length") == F.col("fitting")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("end"))
     placed = ranked.join(F.broadcast(slots), fits)
-    return placed.select(*pieces.columns, (F.col("_rank") + F.col("_shift")).alias("sequence_id"), "offset")
+    return placed.select("piece.*", (F.col("rank") + F.col("shift")).alias("sequence_id"), "offset")
 
 
 def sequences(placed: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowmetrics.llm.spans import all_located, found, replaced
+from flowmetrics.llm.spans import all_located, found, replaced, with_reach
 from flowmetrics.llm.storage import saved
 
 # Each search begins where a run of its first characters begins or where the last
@@ -98,6 +98,21 @@ def _trusted(tokens: DataFrame) -> DataFrame:
     return trusted
 
 
+def _trimmed(token: Column, context: Column) -> Column:
+    """A token without the punctuation at its end."""
+    text = F.regexp_replace(token["text"], r"[^\p{L}0-9)]++$", "")
+    return F.struct(token["start"].alias("start"), (token["start"] + F.length(text)).alias("end"), text.alias("text"), context.alias("context"))
+
+
+def _judged(token: Column, from_before: Column, from_within: Column) -> Column:
+    """A token with whether it is ``known``, as a known span touches it, and ``part`` of a span that goes beyond it.
+
+    The numbers say how far known spans reach that start before the token and before its end.
+    """
+    beyond = (from_before > token["start"]) | (from_within > token["end"])
+    return F.struct(token.alias("token"), (from_within > token["start"]).alias("known"), beyond.alias("part"))
+
+
 def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Spans of personal data in every whole text.
 
@@ -122,15 +137,12 @@ def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     spans = places.select("key", *[_known(k, F.col("places")[i]) for i, k in enumerate(KINDS)], F.col("places")[len(KINDS)].alias("tokens"), "contexts")
     spans = saved(spans, "personal-spans")
 
-    known = F.transform(F.concat(*KINDS), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
-    tokens = spans.where(F.size("tokens") > 0).select("key", known.alias("spans"), F.explode(F.arrays_zip("tokens", "contexts")).alias("t"))
-    value = F.regexp_replace("t.tokens.text", r"[^\p{L}0-9)]++$", "")
-    tokens = tokens.select("key", "spans", F.col("t.tokens.start").alias("start"), value.alias("text"), F.col("t.contexts").alias("context"))
-    tokens = tokens.where("text is not null").withColumn("end", F.col("start") + F.length("text"))
-    touching = F.filter("spans", lambda s: (s["start"] < F.col("end")) & (F.col("start") < s["end"]))
-    part = F.exists("spans", lambda s: (s["start"] < F.col("start")) | (F.col("end") < s["end"]))
-    tokens = tokens.withColumn("spans", touching).withColumn("known", F.size("spans") > 0)
-    tokens = tokens.withColumn("group", part & F.col("text").rlike(r"^[^\p{L}0-9+(]*+[0-9]++$")).drop("spans")
+    trimmed = F.filter(F.zip_with("tokens", "contexts", _trimmed), lambda t: t["text"].isNotNull())
+    tokens = spans.where(F.size("tokens") > 0).withColumn("tokens", trimmed)
+    tokens = with_reach(tokens, F.concat(*KINDS), F.flatten(F.transform("tokens", lambda t: F.array(t["start"], t["end"]))))
+    judged = F.transform("tokens", lambda t, i: _judged(t, F.get("reach", 2 * i), F.get("reach", 2 * i + 1)))
+    tokens = tokens.select("key", F.explode(judged).alias("t")).select("key", "t.token.*", "t.known", "t.part")
+    tokens = tokens.withColumn("group", F.col("part") & F.col("text").rlike(r"^[^\p{L}0-9+(]*+[0-9]++$")).drop("part")
     shape, behind = _shape(F.col("text")), F.col("context.behind")
     before = F.concat(F.when(behind, F.lit("9")).otherwise(_shape(F.col("context.word"))), F.when(behind, F.lit("  ")).otherwise(F.lit(" ")), shape)
     patterns = [(before, behind, False), (shape, F.lit(False), True)]
@@ -152,9 +164,12 @@ def redacted(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     spans = personal_data(docs, key, text)
     names = {**{kind: f"<{kind.upper()}>" for kind in KINDS}, "other": "<ID>"}
     marks = [F.transform(kind, _marked(name)) for kind, name in names.items()]
-    spans = spans.select(F.col(key).alias("_key"), F.array_sort(F.concat(*marks)).alias("_marks")).where(F.size("_marks") > 0)
-    joined = docs.join(spans, F.col(key) == F.col("_key"), "left")
-    return joined.withColumn(text, F.when(F.col("_marks").isNull(), F.col(text)).otherwise(replaced(F.col(text), F.col("_marks")))).select(*docs.columns)
+    spans = spans.select(F.col(key).alias("key"), F.array_sort(F.concat(*marks)).alias("marks")).where(F.size("marks") > 0)
+    # The columns of ``docs`` stay apart in a struct, whatever their names.
+    joined = docs.select(F.struct(*docs.columns).alias("doc")).join(spans, F.col(f"doc.{key}") == F.col("key"), "left")
+    whole = F.col("doc")[text]
+    hidden = F.when(F.col("marks").isNull(), whole).otherwise(replaced(whole, F.col("marks")))
+    return joined.select(*[hidden.alias(c) if c == text else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def _marked(name: str) -> Callable[[Column], Column]:

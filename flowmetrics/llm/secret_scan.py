@@ -18,7 +18,7 @@ from bisect import bisect_left
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowmetrics.llm.spans import all_located, found
+from flowmetrics.llm.spans import all_located, found, with_reach
 from flowmetrics.llm.storage import saved
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?[A-Za-z0-9+/_.=-]++"""
@@ -61,8 +61,9 @@ def _value(assignment: Column) -> Column:
 
 def _steps(value: Column) -> Column:
     """Each pair of neighbouring characters as one number below ``len(ALPHABET) ** 2``."""
-    place = F.transform(F.sequence(F.lit(1), F.length(value)), lambda i: F.instr(F.lit(ALPHABET), F.substring(value, i, F.lit(1))) - 1)
-    return F.zip_with(F.slice(place, 1, F.size(place) - 1), F.slice(place, 2, F.size(place)), lambda a, b: a * len(ALPHABET) + b)
+    place = F.transform(F.regexp_extract_all(value, F.lit("."), F.lit(0)), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
+    pairs = F.transform(F.array(place), lambda p: F.transform(p, lambda after, i: F.get(p, i - 1) * len(ALPHABET) + after))[0]
+    return F.slice(pairs, 2, F.length(value))
 
 
 def _spelled(value: str) -> list[int]:
@@ -165,9 +166,10 @@ def secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
         F.filter(F.col("p")[2], lambda s: F.length(s["text"]) >= 24).alias("hex"),
         F.col("p")[3].alias("tokens"),
     )
-    known = F.concat(*KINDS)
-    free = F.filter("tokens", lambda t: ~F.exists(known, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    spans = saved(spans.withColumn("tokens", free), "secret-spans")
+    # Tokens that no known span touches: none that starts before their end reaches beyond their start.
+    spans = with_reach(spans, F.concat(*KINDS), F.col("tokens")["end"])
+    free = F.zip_with("tokens", "reach", lambda t, reach: F.when(reach <= t["start"], t))
+    spans = saved(spans.withColumn("tokens", F.array_compact(free)).drop("reach"), "secret-spans")
 
     plain = F.filter(F.transform("tokens", lambda s: s["text"]), lambda t: ~t.rlike(UNUSUAL))
     tables, limit = _models(spans.select(F.explode(plain).alias("value")))

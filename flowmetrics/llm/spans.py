@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A text has under 2**31 bytes, and a match and the gap before it take over 4.
@@ -59,6 +59,20 @@ def all_located(matches: list[Column]) -> Column:
     return F.transform(F.array(*matches), located)
 
 
+def with_reach(rows: DataFrame, spans: Column, places: Column) -> DataFrame:
+    """``rows`` with ``reach``: for each of the ascending ``places`` how far the spans that start before it reach, 0 if none do.
+
+    Both are merged by one sort, so that long arrays cost hardly more for each entry than short ones.
+    """
+    # At equal places those asked for come first.
+    marks = F.transform(places, lambda p: F.struct(p.alias("at"), F.lit(0).alias("end")))
+    starts = F.transform(spans, lambda s: F.struct(s["start"].alias("at"), s["end"].alias("end")))
+    merged = rows.withColumn("_ends", F.array_sort(F.concat(marks, starts))["end"])
+    farthest = merged.withColumn("reach", running_max(F.col("_ends")))
+    asked = F.zip_with("_ends", "reach", lambda end, far: F.when(end == 0, far))
+    return farthest.withColumn("reach", F.array_compact(asked)).drop("_ends")
+
+
 def named(kind: str, spans: Column) -> Column:
     """Spans as an array of ``kind:start:end``."""
     return F.transform(spans, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
