@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+HOT_GROUPS = 1000
+
 
 def in_blocks(df: DataFrame, group: str, member: str, blocks: Column) -> DataFrame:
     """Deals the rows of each group over tasks so that any two of them meet in one.
@@ -26,6 +28,18 @@ def in_blocks(df: DataFrame, group: str, member: str, blocks: Column) -> DataFra
     return spread.withColumn("unit", unit).drop("_blocks", "_other")
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, on: str, total: int) -> DataFrame:
+    """``rows`` inner joined with a table of groups, so that no task gets all rows of a large one.
+
+    ``groups`` has one row for each value of ``on`` and its number of rows, ``n``. At
+    most ``HOT_GROUPS`` groups can hold over that share of ``total`` rows: these are
+    broadcast, the others are shuffled. ``n`` is left out of the result.
+    """
+    large = F.col("n") > total / HOT_GROUPS
+    hot, others = groups.where(large).drop("n"), groups.where(~large).drop("n")
+    return rows.join(F.broadcast(hot), on).unionByName(rows.join(others, on))
+
+
 def map_units(df: DataFrame, run: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Applies ``run`` to the rows of several whole units at once, sorted by ``unit``."""
 

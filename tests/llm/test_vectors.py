@@ -16,7 +16,7 @@ def vectors(spark):
     some = rng.normal(size=(1500, 24)).astype(np.float32)
     some[1000:1200] = some[5] + 0.02 * rng.normal(size=(200, 24))  # near copies
     some[1200:1210] = some[7]  # exact copies
-    odd = [(9000, None), (9001, []), (9002, [0.0] * 24), (9003, [1.0] * 23 + [None]), (9004, [float("nan")] * 24), (9005, [float("inf")] * 24)]
+    odd = [(9000, None), (9001, []), (9002, [0.0] * 24), (9003, [1.0] * 23 + [None]), (9004, [float("nan")] * 24), (9005, [float("inf")] * 24), (9006, [0.001, 0.0])]
     table = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(some)] + [(i, v, "x") for i, v in odd], SCHEMA)
     return some.astype(float), table.repartition(4)
 
@@ -32,7 +32,7 @@ def test_nearest_finds_nine_of_ten(vectors):
         scores = some @ some[q]
         scores[q] = -np.inf
         rows.sort()
-        assert rows == sorted(rows, key=lambda r: (-r[2], r[1])) and all(abs(scores[v] - s) < 1e-9 for _, v, s in rows)
+        assert rows == sorted(rows, key=lambda r: (-r[2], r[1])) and all(abs(scores[v] - s) < 1e-9 for _, v, s in rows if v < 9000)
         recall.append(np.mean([s >= np.sort(scores)[-10] - 1e-9 for _, _, s in rows]))
     assert np.mean(recall) >= 0.9
     assert neighbours.nearest(table.limit(0), table).count() == 0
@@ -49,5 +49,5 @@ def test_near_duplicates_equal_brute_force(vectors, monkeypatch):
         low = np.minimum(low, np.where(linked, low[None, :], len(some)).min(axis=1))
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors.near_duplicates(table).collect()}
     assert {i: got[i] for i in range(len(some))} == {i: (int(n), int(c), bool(c == i)) for i, (n, c) in enumerate(zip(linked.sum(axis=1), low, strict=True))}
-    assert all(got[i] == (0, i, True) for i in range(9000, 9006))
+    assert all(got[i] == (0, i, True) for i in range(9000, 9007))
     assert near_vectors.near_duplicates(table.limit(0)).count() == 0
