@@ -31,12 +31,13 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from flowmetrics.llm.bpe import small_batches
 from flowmetrics.llm.components import connected_components
-from flowmetrics.llm.groups import in_blocks, map_units
+from flowmetrics.llm.groups import in_blocks, join_groups, map_units
 from flowmetrics.llm.storage import saved
 
 WORDS = 5
 FIRST_BAND = 7  # smaller sets, under 2**7 shingles, have a cell for each shingle
 BLOCK_SETS = 4096  # sets with one signature that one task compares
+SAMPLED = 32  # one in so many sets tells which signatures are common
 BLOCK_SHINGLES = 4_000_000  # shingles of one family that one task compares
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SHIFT = np.uint64(31)
@@ -97,7 +98,7 @@ def signatures(own: np.ndarray, band: int) -> np.ndarray:
 
 
 def _profiles(docs: DataFrame) -> DataFrame:
-    """Size, identity and cell parities of each document's set; the latter for each of its bands."""
+    """Size, identity and cell parities of each document's set; the latter for each of its bands. A sample shows its signatures too."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,11 +108,24 @@ def _profiles(docs: DataFrame) -> DataFrame:
                     own = shingles(text)
                     name = xxh3_64_intdigest(own.tobytes()) - (1 << 63) if len(own) else None
                     described = [{"band": b, "parity": parities(own, b)} for b in bands(len(own))] if len(own) else []
-                    rows.append((key, len(own), name, described))
-                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.struct([("band", pa.int32()), ("parity", pa.binary())]))]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], ["key", "size", "set_id", "bands"])
+                    shown = np.concatenate([signatures(own, b) for b in bands(len(own))]).view(np.int64) if len(own) and name % SAMPLED == 0 else None
+                    rows.append((key, len(own), name, described, shown))
+                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.struct([("band", pa.int32()), ("parity", pa.binary())])), pa.list_(pa.int64())]
+                names = ["key", "size", "set_id", "bands", "signatures"]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
-    return docs.mapInArrow(run, "key long, size long, set_id long, bands array<struct<band:int,parity:binary>>")
+    return docs.mapInArrow(run, "key long, size long, set_id long, bands array<struct<band:int,parity:binary>>, signatures array<long>")
+
+
+def _common(profiles: DataFrame) -> DataFrame:
+    """Signatures that about a thousandth of all sets have, and in how many blocks to compare these.
+
+    There are at most a thousand times as many of them as a set has signatures.
+    """
+    sample = profiles.where("signatures is not null").groupBy("set_id").agg(F.first("signatures").alias("signatures"))
+    counts = sample.select(F.explode("signatures").alias("signature")).groupBy("signature").agg(F.count("*").alias("n"))
+    counts = counts.where(F.col("n") > max(4, sample.count() // 1000))
+    return counts.select("signature", F.ceil(F.col("n") * SAMPLED / BLOCK_SETS).alias("blocks"))
 
 
 def _signed(docs: DataFrame) -> DataFrame:
@@ -233,14 +247,17 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     rows = docs.select(docs[key].cast("long").alias("key"), docs[text].alias("text"))
     profiles = saved(_profiles(rows), "shingle-profiles")
     sets = profiles.where("set_id is not null").groupBy("set_id").agg(F.min("key").alias("low"), F.count("*").alias("n"))
-    copies = profiles.select("key", "set_id").join(sets.where("n > 1"), "set_id").where("key <> low")
+    copies = join_groups(profiles.select("key", "set_id"), sets.where("n > 1"), "set_id", profiles.count()).where("key <> low")
     copies = saved(copies.select(F.col("key").alias("a"), F.col("low").alias("b")), "equal-sets")
 
-    met = Window.partitionBy("signature")
-    members = _signed(rows).withColumn("n", F.count("*").over(met)).where("n > 1")
+    # A common signature need not be counted, so its members stay spread over tasks.
+    signed = _signed(rows).join(F.broadcast(_common(profiles)), "signature", "left")
+    spread = F.when(F.col("blocks").isNotNull(), F.col("key")).otherwise(0)
+    signed = signed.withColumn("n", F.count("*").over(Window.partitionBy("signature", spread)))
+    members = signed.withColumn("blocks", F.coalesce("blocks", F.when(F.col("n") > 1, F.ceil(F.col("n") / BLOCK_SETS)))).where("blocks is not null")
     parities = profiles.select("key", "size", F.explode("bands").alias("b")).select("key", "size", "b.band", "b.parity")
     described = members.join(parities, ["key", "band"]).withColumn("width", F.octet_length("parity"))
-    units = in_blocks(described, "signature", "key", F.ceil(F.col("n") / BLOCK_SETS))
+    units = in_blocks(described, "signature", "key", F.col("blocks"))
     alike = map_units(units.select("unit", "key", "size", "width", "parity"), _alike, "a long, b long")
     families = saved(connected_components(alike.union(copies)), "families").withColumnRenamed("node", "key")
 
