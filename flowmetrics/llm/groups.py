@@ -36,8 +36,8 @@ def join_groups(rows: DataFrame, groups: DataFrame, on: str, total: int) -> Data
     broadcast, the others are shuffled. ``n`` is left out of the result.
     """
     large = F.col("n") > total / HOT_GROUPS
-    hot, others = groups.where(large).drop("n"), groups.where(~large).drop("n")
-    return rows.join(F.broadcast(hot), on).unionByName(rows.join(others, on))
+    hot, others = F.broadcast(groups.where(large).drop("n")), groups.where(~large).drop("n")
+    return rows.join(hot, on).unionByName(rows.join(hot, on, "left_anti").join(others, on))
 
 
 def map_units(df: DataFrame, run: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
