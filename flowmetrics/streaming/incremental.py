@@ -25,7 +25,7 @@ from flowmetrics.streaming.lifecycle import (
     lifecycle_updates,
     with_cycle_time,
 )
-from flowmetrics.streaming.metrics import WEEKLY_SCHEMA, published_weekly, weekly_corrections
+from flowmetrics.streaming.metrics import WEEK_KEY, WEEKLY_SCHEMA, published_weekly, weekly_corrections
 
 RUNS_SCHEMA = T.StructType(
     [T.StructField("run", T.LongType()), T.StructField("high_water", T.TimestampType())]
@@ -75,6 +75,9 @@ def refresh_weekly_metrics(log: DataFrame, boards: DataFrame, state_dir: str) ->
     corrections = weekly_corrections(spark, state_dir, changed, run)
     tables.write_version(corrections, f"{state_dir}/weekly", run, deleted="__gone")
     spark.createDataFrame([(run, top)], RUNS_SCHEMA).write.mode("append").parquet(f"{state_dir}/runs")
+    # Only committed runs have snapshots, as a failed one may be repeated with further rows.
+    tables.snapshot_if_due(spark, f"{state_dir}/lifecycles", LIFECYCLE_SCHEMA, KEY, run)
+    tables.snapshot_if_due(spark, f"{state_dir}/weekly", WEEKLY_SCHEMA, WEEK_KEY, run)
     return run
 
 

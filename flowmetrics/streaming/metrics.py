@@ -95,6 +95,7 @@ def run_weekly_metrics_stream(stream: DataFrame, boards: DataFrame, out_dir: str
     def after(changed: DataFrame, batch_id: int) -> None:
         rows = weekly_corrections(spark, out_dir, changed, batch_id)
         tables.write_version(rows, path, batch_id, deleted="__gone")
+        tables.snapshot_if_due(spark, path, WEEKLY_SCHEMA, WEEK_KEY, batch_id)
 
     run_lifecycle_stream(stream, boards, out_dir, checkpoint, after)
 
@@ -148,6 +149,7 @@ def run_rolling_metrics_stream(
 
     def after(changed: DataFrame, batch_id: int) -> None:
         tables.write_version(rolling_corrections(spark, out_dir, changed, batch_id, lookback_days), path, batch_id)
+        tables.snapshot_if_due(spark, path, ROLLING_SCHEMA, KEY, batch_id)
 
     run_lifecycle_stream(stream, boards, out_dir, checkpoint, after)
 
