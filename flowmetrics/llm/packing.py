@@ -58,6 +58,11 @@ def _token_ids(definition: bytes, exact: BytePairEncoder) -> TokenIds:
     return TokenIds(definition, exact)
 
 
+def shared_token_ids(shared: SharedEncoder) -> TokenIds:
+    """The encoder of a worker, built once for all tasks there."""
+    return _token_ids(shared.definition.value, shared.get())
+
+
 def token_pieces(
     docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 0, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -73,7 +78,7 @@ def token_pieces(
     closing = array("I", [end_id]).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _token_ids(shared.definition.value, shared.get())
+        encoder = shared_token_ids(shared)
         for batch in batches:
             for part in small_batches(batch):
                 rows = []

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -59,12 +60,12 @@ def test_packed_ids_equal_those_of_the_tokenizer(vocabulary):
 
 
 def test_unigram_counts_are_those_of_the_best_split():
-    tokens = {t.encode(): i for i, t in enumerate(["a", "b", "c", "ab", "bc", "abc", " ", " a", "cab"])}
+    tokens = {t: -math.log(i + 2) for i, t in enumerate(["a", "b", "c", "ab", "bc", "abc", " ", " a", "cab"])}
 
     def best(word):
         scores = [(0.0, 0)]
         for end in range(1, len(word) + 1):
-            options = [(scores[b][0] - math.log(tokens[word[b:end].encode()] + 2), -scores[b][1] - 1) for b in range(end) if word[b:end].encode() in tokens]
+            options = [(scores[b][0] + tokens[word[b:end]], -scores[b][1] - 1) for b in range(end) if word[b:end] in tokens]
             score = max(o[0] for o in options)
             scores.append((score, next(-n for s, n in options if s == score)))
         return scores[-1][1]
@@ -74,6 +75,16 @@ def test_unigram_counts_are_those_of_the_best_split():
     assert token_counts.UnigramCounter(tokens).count([None, "", "ab ab"]) == [0, 0, best("ab") + best(" ab")]
 
 
+def test_token_frequencies_cover_all_texts(docs, vocabulary):
+    reference, want = Tokenizer.from_file(vocabulary), Counter()
+    for _, text in TEXTS:
+        want.update(reference.encode(text or "", add_special_tokens=False).ids)
+    assert token_counts.token_frequencies(docs, vocabulary) == want
+    counts = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, vocabulary).collect()}
+    # The most frequent token with its space is a better split of this text than any of more tokens.
+    assert (counts[1], counts[2], counts[9]) == (0, 0, len(reference.encode("worth " * 3000).ids))
+
+
 def test_pieces_are_packed_without_gaps(docs, vocabulary):
     capacity = 64
     pieces = packing.token_pieces(docs.where("doc_id <> 8"), vocabulary, capacity)
