rolling_metrics_stream: find the touched time buckets once per micro-batch

Symptom: Each micro-batch read the lifecycle table about ten times to correct trailing metrics.
Evidence: The buckets that changed tickets touch were worked out four times, for two size checks and two broadcasts, each time from the whole table before the batch. On a log of 2.7 million rows in six micro-batches the event log shows 65 scans of lifecycles and their snapshots, 11.0 million rows.
Fix: The buckets, one row per project and week or so, are written once for each micro-batch and read back by the steps that need them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3114 -> 2759 s, shuffle 3.46 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 3.54 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 155 -> 155 MB; at 6 GB of input CPU 9702 -> 7441 s, shuffle 21.41 -> 16.04 GB, spill 0.00 -> 0.00 GB, read 28.91 -> 21.03 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2874 -> 2415 s, shuffle 3.09 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 3.28 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 154 -> 154 MB.

@@ -12,7 +12,8 @@ affect is recomputed, from the current lifecycle table:
   ``[e, e + lookback]``. Time is cut into lookback-long buckets; the rows of
   the buckets holding ``e`` and ``e + lookback`` are recomputed, from those
   buckets and the one before each. Buckets are equi-join keys, so no range
-  join or per-project scan is needed, however many tickets changed.
+  join or per-project scan is needed, however many tickets changed. They are
+  found once for each micro-batch and written, as several steps read them.
 
 Recomputed rows replace earlier ones (version-log upserts), which also makes
 a replayed batch harmless.
@@ -64,6 +65,13 @@ def _before_and_after(spark: SparkSession, out_dir: str, changed: DataFrame, bat
     return before, after
 
 
+def _written_once(spark: SparkSession, df: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """``df`` written as version ``batch_id`` of ``path`` and read back, so that later reads don't compute it again."""
+    tables.write_version(df, path, batch_id)
+    rows = tables.read_versions(spark, path, df.schema)
+    return rows.where(F.col(tables.VERSION) == F.lit(int(batch_id))).select(*df.columns)
+
+
 def weekly_corrections(spark: SparkSession, out_dir: str, changed: DataFrame, batch_id: int) -> DataFrame:
     """Recomputed rows (or deletions) of the weeks the changed tickets leave or enter."""
     before, after = _before_and_after(spark, out_dir, changed, batch_id)
@@ -124,9 +132,10 @@ def rolling_corrections(
     )
     start = _bucket("timestamp_end", lookback_us)
     reach = F.floor((F.unix_micros("timestamp_end") + F.lit(lookback_us)) / F.lit(lookback_us))
-    kept = ends.select(
+    touched = ends.select(
         "project_key", F.explode(F.array_distinct(F.array(start, reach))).alias("__b")
     ).distinct()
+    kept = _written_once(spark, touched, f"{out_dir}/rolling-touched", batch_id)
     inputs = kept.select("project_key", F.explode(F.array(F.col("__b"), F.col("__b") - 1)).alias("__b")).distinct()
     finished = current_lifecycles(spark, out_dir, batch_id).where(F.col("timestamp_end").isNotNull())
     with_bucket = finished.withColumn("__b", _bucket("timestamp_end", lookback_us))
