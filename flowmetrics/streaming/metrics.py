weekly_metrics_stream: find the touched weeks once per micro-batch

Symptom: Each micro-batch read the lifecycle table about eight times to correct weekly metrics.
Evidence: The weeks that changed tickets leave or enter were worked out three times, for a size check, a broadcast and the final join, each time from the whole table before the batch. On a log of 2.7 million rows in six micro-batches the event log shows 48 scans of lifecycles and their snapshots, 8.3 million rows.
Fix: The weeks, one row per project and week, are written once for each micro-batch and read back by the steps that need them. The incremental weekly refresh shares this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2242 -> 1847 s, shuffle 1.73 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 3.18 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 154 -> 154 MB; at 6 GB of input CPU 6730 -> 5221 s, shuffle 10.30 -> 7.61 GB, spill 0.00 -> 0.00 GB, read 22.93 -> 18.60 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2166 -> 1896 s, shuffle 1.65 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 2.99 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 154 -> 154 MB.

@@ -12,8 +12,10 @@ affect is recomputed, from the current lifecycle table:
   ``[e, e + lookback]``. Time is cut into lookback-long buckets; the rows of
   the buckets holding ``e`` and ``e + lookback`` are recomputed, from those
   buckets and the one before each. Buckets are equi-join keys, so no range
-  join or per-project scan is needed, however many tickets changed. They are
-  found once for each micro-batch and written, as several steps read them.
+  join or per-project scan is needed, however many tickets changed.
+
+The weeks and buckets to recompute are found once for each micro-batch and
+written, as several steps read them.
 
 Recomputed rows replace earlier ones (version-log upserts), which also makes
 a replayed batch harmless.
@@ -75,14 +77,15 @@ def _written_once(spark: SparkSession, df: DataFrame, path: str, batch_id: int)
 def weekly_corrections(spark: SparkSession, out_dir: str, changed: DataFrame, batch_id: int) -> DataFrame:
     """Recomputed rows (or deletions) of the weeks the changed tickets leave or enter."""
     before, after = _before_and_after(spark, out_dir, changed, batch_id)
-    affected = (
+    touched = (
         wk.ticket_weeks(before).select(*WEEK_KEY)
         .unionByName(wk.ticket_weeks(after).select(*WEEK_KEY))
         .distinct()
     )
+    affected = _written_once(spark, touched, f"{out_dir}/weekly-touched", batch_id)
     current = wk.ticket_weeks(current_lifecycles(spark, out_dir, batch_id))
-    touched = current.join(bounded_broadcast(affected), list(WEEK_KEY), "left_semi")
-    observed = wk.weekly_observed(touched.select("project_key", "ticket_id", "cycletime", "startdate"))
+    tickets = current.join(bounded_broadcast(affected), list(WEEK_KEY), "left_semi")
+    observed = wk.weekly_observed(tickets.select("project_key", "ticket_id", "cycletime", "startdate"))
     return affected.join(observed, list(WEEK_KEY), "left").select(
         "project_key",
         "startdate",
