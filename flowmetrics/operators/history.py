history_breaks: shuffle the changes once, by ticket and day

Symptom: Looking for breaks in ticket histories shuffled more than four times the size of the tables read.
Evidence: Changes were grouped by instant in one partitioning, then shuffled twice more by ticket and day, once to find what each day left and once to look back over a day. On 0.10 GB (3.4 million rows) that wrote 417 MB in four shuffles.
Fix: Changes are dealt out by ticket and day before they are grouped, and both later steps use those partitions. Only what each day left is shuffled further. Tickets with very many changes are still spread over their days. Repeated rows are now dropped after that shuffle, not before it.
Effect: at 1 GB of input CPU 1385 -> 1298 s, shuffle 4.35 -> 2.03 GB, spill 0.00 -> 0.19 GB, read 0.45 -> 0.45 GB, longest task 35 -> 24 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 5715 -> 5792 s, shuffle 26.66 -> 12.40 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 2.70 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1515 -> 1311 s, shuffle 4.04 -> 1.89 GB, spill 0.00 -> 0.27 GB, read 0.45 -> 0.45 GB, longest task 38 -> 24 s, peak JVM execution memory of a task 503 -> 302 MB.

@@ -27,18 +27,21 @@ def history_breaks(transitions: DataFrame) -> DataFrame:
 
     A ticket's days are looked at apart. Each begins with what the ticket's day before
     left, so a ticket with very many changes is spread over as many tasks as days.
+    Changes are shuffled once, by ticket and day. After that only what each day left
+    is shuffled, to reach the ticket's next day.
     """
-    change = F.struct(F.upper("from_status").alias("from"), F.upper("to_status").alias("to"))
+    statuses = F.upper("from_status").alias("from"), F.upper("to_status").alias("to")
+    day = F.floor(F.unix_micros("changed_at") / MICROS_PER_DAY)
     instants = (
-        transitions.select(*TICKET, "changed_at", change.alias("change"))
-        .groupBy(*TICKET, "changed_at")
-        .agg(F.collect_set("change").alias("changes"))
+        transitions.select(*TICKET, day.alias("day"), "changed_at", *statuses)
+        .repartition(*TICKET, "day")
+        .groupBy(*TICKET, "day", "changed_at")
+        .agg(F.collect_set(F.struct("from", "to")).alias("changes"))
         .withColumn("left_in", F.array_sort(F.array_distinct(F.filter(F.col("changes.to"), lambda s: s.isNotNull()))))
-        .withColumn("day", F.floor(F.unix_micros("changed_at") / MICROS_PER_DAY))
     )
     days = instants.groupBy(*TICKET, "day").agg(F.max_by("left_in", "changed_at").alias("left_in"))
     following = F.lead("day").over(Window.partitionBy(*TICKET).orderBy("day"))
-    opening = days.select(*TICKET, following.alias("day"), "left_in").where("day is not null")
+    opening = days.select(*TICKET, following.alias("day"), "left_in").where("day is not null").repartition(*TICKET, "day")
     in_order = Window.partitionBy(*TICKET, "day").orderBy(F.asc_nulls_first("changed_at"))
     steps = instants.unionByName(opening, allowMissingColumns=True).withColumn("before", F.lag("left_in").over(in_order))
 

@@ -78,3 +78,23 @@ def test_history_breaks(spark):
     ]
     got = sorted((r.ticket_id, r.from_status, r.to_status, r.left_in) for r in history_breaks(spark.createDataFrame(rows, CHANGES)).collect())
     assert got == [("breaks", "A", "D", ["C"]), ("breaks", "B", "C", ["A"]), ("nulls", "A", None, []), ("together", "X", "X", ["A"])]
+
+
+def test_history_breaks_across_days_without_ids_or_times(spark):
+    """Changes without a ticket id are one ticket, those without a time fit and lead nowhere, and rows may come twice."""
+    day = ts("2024-01-01")
+    rows = [
+        ("log", None, None, "A", day), ("log", None, "A", "B", day + timedelta(days=3)), ("log", None, "A", "C", day + timedelta(days=9)),
+        ("log", "T", "X", "Y", None), ("log", "T", "A", "B", day), ("log", "T", "Y", "C", day + timedelta(days=1)),
+        ("other", "T", "Q", "B", day + timedelta(days=2)),
+    ]
+    breaks = history_breaks(spark.createDataFrame(rows * 2, CHANGES))
+    got = [(r.source, r.ticket_id, r.from_status, r.to_status, r.left_in) for r in breaks.collect()]
+    assert sorted(got, key=repr) == [("log", "T", "Y", "C", ["B"]), ("log", None, "A", "C", ["B"])]
+
+
+def test_history_breaks_deal_changes_out_once(spark):
+    """Grouping by instant and looking back over a day use the same partitions, so changes aren't shuffled again."""
+    plan = history_breaks(spark.createDataFrame([], CHANGES))._jdf.queryExecution().executedPlan().toString()
+    above_union = plan[: plan.index("Union")]
+    assert "Window" in above_union and "Exchange" not in above_union
